@@ -18,20 +18,22 @@ RECORD_VERSION = "date_modified"
 
 
 def latest_by(
-    df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    version: str | Sequence[str],
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
 
+    ``version`` is a column or a list of columns compared in order (later ones break ties).
     ``columns`` (default: all) are the output columns besides the keys; only they are carried
-    through the shuffle. Rows tied on the version must be copies of each other.
+    through the shuffle. Rows tied on the whole version should be copies of each other.
     """
     keys = list(keys)
+    versions = [version] if isinstance(version, str) else list(version)
     wanted = [c for c in (columns if columns is not None else df.columns) if c not in keys]
-    if version not in wanted:
-        carried = wanted + [version]
-    else:
-        carried = wanted
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*carried), F.col(version)).alias("_latest"))
+    order = F.col(versions[0]) if len(versions) == 1 else F.struct(*versions)
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*wanted), order).alias("_latest"))
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in wanted])
 
 
@@ -44,8 +46,16 @@ def current_records(records: DataFrame, columns: Sequence[str] | None = None) ->
     return out.select(*cols)
 
 
+#: Order of form definitions sharing an id: revision, then modification time, then key.
+FORM_VERSION = ("revision", "date_modified", "form_key")
+
+
 def latest_forms(forms: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``form_id``: the listed row with the highest ``revision``."""
+    """One row per ``form_id``: the listed row with the highest ``revision``.
+
+    A tie on the revision goes to the later ``date_modified``, then the greater ``form_key``, so
+    the choice never depends on file order.
+    """
     cols = list(columns) if columns is not None else list(forms.columns)
-    out = latest_by(forms, ["form_id"], "revision", cols)
+    out = latest_by(forms, ["form_id"], list(FORM_VERSION), cols)
     return out.select(*cols)

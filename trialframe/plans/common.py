@@ -31,5 +31,5 @@ CURRENT_RECORDS_CTE = """current_records AS (
 
 LATEST_FORMS_CTE = """latest_forms AS (
     SELECT * FROM forms
-    QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY revision DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY revision DESC, date_modified DESC, form_key DESC) = 1
 )"""
