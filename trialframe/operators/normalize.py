@@ -136,42 +136,3 @@ def to_wire_format(df: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(_camel_type(f.dataType)).alias(camel(f.name)) if isinstance(f.dataType, (StructType, ArrayType, MapType))
           else F.col(f.name).alias(camel(f.name)) for f in wired.schema.fields]
     )
-
-
-STUDY_COLUMNS = (
-    ("sponsor_key", "string"), ("study_key", "string"), ("study_id", "bigint"), ("study_name", "string"),
-    ("study_description", "string"), ("study_type", "string"), ("date_created", "timestamp_ntz"),
-    ("date_modified", "timestamp_ntz"),
-)
-
-CODING_COLUMNS = (
-    ("study_key", "string"), ("site_name", "string"), ("site_id", "bigint"), ("subject_id", "bigint"),
-    ("subject_key", "string"), ("form_id", "bigint"), ("form_name", "string"), ("form_key", "string"),
-    ("revision", "bigint"), ("record_id", "bigint"), ("variable", "string"), ("value", "string"),
-    ("coding_id", "bigint"), ("code", "string"), ("coded_by", "string"), ("reason", "string"),
-    ("dictionary_name", "string"), ("dictionary_version", "string"), ("date_coded", "timestamp_ntz"),
-)
-
-
-def _typed(df: DataFrame, columns) -> DataFrame:
-    """Cast to the declared columns; missing text becomes ``""``, missing numbers 0, missing
-    flags false and missing dates the source's sentinel."""
-    from trialframe.functions.timestamps import MISSING_DATE
-
-    defaults = {"string": F.lit(""), "bigint": F.lit(0).cast("bigint"), "boolean": F.lit(False),
-                "timestamp_ntz": F.lit(MISSING_DATE).cast("timestamp_ntz")}
-    out = []
-    for name, dtype in columns:
-        src = F.col(name) if name in df.columns else F.col(camel(name)) if camel(name) in df.columns else F.lit(None)
-        out.append(F.coalesce(src.cast(dtype), defaults[dtype]).alias(name))
-    return df.select(*out)
-
-
-def normalize_studies(raw: DataFrame) -> DataFrame:
-    """Typed studies listing from landed rows (snake_case or camelCase names)."""
-    return _typed(raw, STUDY_COLUMNS)
-
-
-def normalize_codings(raw: DataFrame) -> DataFrame:
-    """Typed medical coding rows from landed rows (snake_case or camelCase names)."""
-    return _typed(raw, CODING_COLUMNS)
