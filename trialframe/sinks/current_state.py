@@ -41,6 +41,8 @@ def upsert_latest(
     is a folder this job owns for staged buckets.
     """
     cols = list(columns) if columns is not None else list(updates.columns)
+    if updates.isEmpty():
+        return
     incoming = latest_by(updates, [key], version, [c for c in cols if c != key]).select(*cols)
     incoming = incoming.withColumn(BUCKET, bucket_of(key, n_buckets))
     existing = read_if_exists(spark, target)
@@ -60,7 +62,7 @@ def upsert_latest(
     staged = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(merged.schema).parquet(staged)
         .select(*cols, BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
