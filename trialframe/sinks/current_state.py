@@ -1,9 +1,11 @@
 """A current-state table kept up to date by upserts: one row per key, the latest version wins.
 
 The target is Parquet, partitioned into hash buckets of the key. An upsert reduces the incoming
-rows to their latest version per key, reads only the buckets those keys fall in (partition
-pruning), merges, stages the merged buckets in a new folder and then replaces just those buckets
-(dynamic partition overwrite). Rerunning an upsert with the same rows changes nothing, so a
+rows to their latest version per key (with a map-side partial step, so a key with many versions
+is collapsed before the shuffle), reads only the buckets those keys fall in (partition pruning),
+merges, stages the merged buckets in a new folder with one file per bucket and then replaces just
+those buckets (dynamic partition overwrite). Pick ``n_buckets`` so that one bucket is a
+comfortable task; it is fixed when the table is first written. Rerunning an upsert with the same rows changes nothing, so a
 retried streaming micro-batch is harmless.
 """
 
@@ -60,7 +62,9 @@ def upsert_latest(
             .select(*cols, BUCKET)
         )
     staged = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    # Keys are already unique here, so gathering each bucket in one task writes one file per
+    # bucket without concentrating any hot key.
+    merged.repartition(n_buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
     (
         spark.read.schema(merged.schema).parquet(staged)
         .select(*cols, BUCKET)
