@@ -109,3 +109,19 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf_dir, scratch_dir):
     expected = current(spark, sf_dir, LOAD_COLUMNS).toPandas().sort_values("record_id").reset_index(drop=True)
     got = out.select(*LOAD_COLUMNS).toPandas().sort_values("record_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
+
+
+def test_job_outcome_rules(spark):
+    from trialframe.operators.summaries import job_outcomes
+
+    t0 = "2026-01-01 00:00:00"
+    # Made-up status observations: (batch, state, seconds after t0).
+    obs = [("done", "PROCESSING", 0), ("done", "completed", 10), ("done", "FAILED", 20),
+           ("late", "PROCESSING", 0), ("late", "COMPLETE", 300), ("late", "COMPLETED", 305),
+           ("fail", "PENDING", 0), ("fail", "Failed", 5),
+           ("wait", "PROCESSING", 0), ("wait", "PROCESSING", 299)]
+    df = spark.createDataFrame(obs, "batch_id string, state string, s int").select(
+        "batch_id", "state", (F.lit(t0).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("s"))).alias("observed_at"))
+    got = {r.batch_id: (r.final_state, r.timed_out, r.succeeded) for r in job_outcomes(df).collect()}
+    assert got == {"done": ("COMPLETED", False, True), "late": ("TIMED_OUT", True, False),
+                   "fail": ("FAILED", False, False), "wait": ("RUNNING", False, False)}

@@ -79,18 +79,22 @@ def job_outcomes(observations: DataFrame, timeout_seconds: int = 300) -> DataFra
     seconds from the first observation comes earlier: then the batch timed out. Without either
     the batch is still running. ``succeeded`` is true only for ``COMPLETED``.
     """
-    per_batch = Window.partitionBy("batch_id")
     terminal = F.upper(F.col("state")).isin(*TERMINAL_STATES)
-    obs = observations.withColumn("_start", F.min("observed_at").over(per_batch))
-    late = (~terminal) & (
-        F.col("observed_at") >= F.col("_start") + F.make_dt_interval(secs=F.lit(timeout_seconds))
-    )
-    agg = obs.groupBy("batch_id").agg(
-        F.min("_start").alias("first_observed"),
+    # Two aggregations joined on the batch: a batch with very many observations is reduced
+    # map-side instead of being gathered in one window partition.
+    starts = observations.groupBy("batch_id").agg(
+        F.min("observed_at").alias("first_observed"),
         F.min(F.when(terminal, F.struct("observed_at", "state"))).alias("_term"),
-        F.min(F.when(late, F.col("observed_at"))).alias("_late"),
         F.count("*").alias("n_observations"),
     )
+    deadline = F.col("first_observed") + F.make_dt_interval(secs=F.lit(timeout_seconds))
+    late = (
+        observations.join(starts.select("batch_id", "first_observed"), "batch_id")
+        .where(~terminal & (F.col("observed_at") >= deadline))
+        .groupBy("batch_id")
+        .agg(F.min("observed_at").alias("_late"))
+    )
+    agg = starts.join(late, "batch_id", "left")
     timed_out = F.col("_late").isNotNull() & (F.col("_term").isNull() | (F.col("_late") < F.col("_term.observed_at")))
     state = F.when(timed_out, "TIMED_OUT").when(F.col("_term").isNotNull(), F.upper("_term.state")).otherwise("RUNNING")
     return agg.select(

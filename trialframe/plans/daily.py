@@ -86,7 +86,7 @@ def run_extraction_day(
     done = (
         control.where(F.col("extraction_status") == loads.SUCCESS)
         .groupBy("study_key", "form_id")
-        .agg(F.max_by("record_count", "last_extracted").alias("done_count"))
+        .agg(F.max_by("record_count", "last_extracted").alias("done_count"), F.lit(True).alias("_done"))
     )
     todo = latest.where(F.col("disabled") == F.lit(False)).join(done, ["study_key", "form_id"], "left_anti")
     batches = materialize(
@@ -117,7 +117,7 @@ def run_extraction_day(
                                ["study_key", "form_id"], "left")
     else:
         outcome = outcome.withColumn("new_count", F.lit(None).cast("bigint"))
-    is_done = F.col("done_count").isNotNull() | F.col("batch_no").isNotNull()
+    is_done = F.col("_done").isNotNull() | F.col("batch_no").isNotNull()
     return outcome.select(
         "study_key", "form_id", "form_key", day.alias("load_date"),
         F.when(is_done, loads.SUCCESS).otherwise(loads.PENDING).alias("extraction_status"),
