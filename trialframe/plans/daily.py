@@ -208,3 +208,78 @@ def control_status(spark: SparkSession, data_dir: str) -> DataFrame:
     status = materialize(loads.status_rows(pending, counts, LOAD_DATE, EXTRACTED_AT), f"{work}/status")
     append_control(loads.status_as_control(status, forms_latest(spark, data_dir)), control_path)
     return status
+
+
+CONTROL_SNAPSHOT_SQL = """
+WITH latest_forms AS (
+    SELECT * FROM forms
+    QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY revision DESC, date_modified DESC, form_key DESC) = 1
+)
+SELECT f.study_key, f.form_id, f.form_key, f.form_name, f.form_type, f.revision, f.disabled,
+       CAST(NULL AS BIGINT) AS record_count, 'PENDING' AS extraction_status,
+       CAST(NULL AS TIMESTAMP) AS last_extracted, CAST(NULL AS VARCHAR) AS error_message,
+       DATE '2026-06-15' AS load_date
+FROM latest_forms f
+WHERE NOT EXISTS (SELECT 1 FROM load_control c WHERE c.study_key = f.study_key AND c.form_id = f.form_id
+                  AND c.load_date = DATE '2026-06-15')
+"""
+
+_STAGED_CTE = f"""
+pending AS ({PENDING_FORMS_SQL}),
+current_records AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY date_modified DESC) = 1
+),
+staged AS (
+    SELECT DATE '2026-06-14' AS load_date, r.study_key, r.form_id, p.form_key, r.record_id, r.record_data,
+           count(*) OVER (PARTITION BY r.study_key, r.form_id) AS record_count,
+           TIMESTAMP '2026-06-14 06:00:00' AS extraction_timestamp
+    FROM current_records r JOIN pending p ON p.study_key = r.study_key AND p.form_id = r.form_id
+    WHERE NOT r.deleted
+)"""
+
+RAW_STAGING_SQL = f"""
+WITH {_STAGED_CTE}
+SELECT * FROM staged
+"""
+
+CONTROL_STATUS_SQL = f"""
+WITH {_STAGED_CTE},
+counts AS (SELECT study_key, form_id, count(*) AS n FROM staged GROUP BY ALL)
+SELECT p.study_key, p.form_id, DATE '2026-06-14' AS load_date, 'SUCCESS' AS extraction_status,
+       coalesce(c.n, 0) AS record_count, TIMESTAMP '2026-06-14 06:00:00' AS last_extracted,
+       CAST(NULL AS VARCHAR) AS error_message
+FROM pending p LEFT JOIN counts c ON c.study_key = p.study_key AND c.form_id = p.form_id
+"""
+
+DAILY_FORM_EXTRACTION_SQL = """
+WITH latest_forms AS (
+    SELECT * FROM forms
+    QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY revision DESC, date_modified DESC, form_key DESC) = 1
+),
+current_records AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY date_modified DESC) = 1
+),
+done AS (
+    SELECT study_key, form_id, arg_max(record_count, last_extracted) AS n FROM load_control
+    WHERE load_date = DATE '2026-06-14' AND extraction_status = 'SUCCESS' GROUP BY ALL
+),
+todo AS (
+    SELECT f.study_key, f.form_id, row_number() OVER (PARTITION BY f.study_key ORDER BY f.form_id) AS rn
+    FROM latest_forms f
+    WHERE f.disabled = false
+      AND NOT EXISTS (SELECT 1 FROM done d WHERE d.study_key = f.study_key AND d.form_id = f.form_id)
+),
+live AS (SELECT study_key, form_id, count(*) AS n FROM current_records WHERE NOT deleted GROUP BY ALL)
+SELECT f.study_key, f.form_id, f.form_key, DATE '2026-06-14' AS load_date,
+       CASE WHEN d.form_id IS NOT NULL OR t.form_id IS NOT NULL THEN 'SUCCESS' ELSE 'PENDING' END
+           AS extraction_status,
+       CASE WHEN d.form_id IS NOT NULL THEN d.n WHEN t.form_id IS NOT NULL THEN coalesce(l.n, 0) END
+           AS record_count,
+       CAST(CASE WHEN t.form_id IS NOT NULL THEN ceil(t.rn / 20) END AS INTEGER) AS batch_no
+FROM latest_forms f
+LEFT JOIN done d ON d.study_key = f.study_key AND d.form_id = f.form_id
+LEFT JOIN todo t ON t.study_key = f.study_key AND t.form_id = f.form_id
+LEFT JOIN live l ON l.study_key = f.study_key AND l.form_id = f.form_id
+"""

@@ -265,3 +265,28 @@ WITH {CURRENT_RECORDS_CTE}
 SELECT record_id, study_key, form_id, subject_key, record_status, deleted, date_modified, record_data
 FROM current_records
 """
+
+
+def _iso_sql(column: str, zulu: bool) -> str:
+    suffix = " || 'Z'" if zulu else ""
+    return (
+        f"CASE WHEN {column} IS NULL THEN NULL ELSE strftime({column}, '%Y-%m-%dT%H:%M:%S') || "
+        f"CASE WHEN date_part('microseconds', {column}) % 1000000 <> 0 THEN '.' || "
+        f"lpad(CAST(date_part('microseconds', {column}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END{suffix} END"
+    )
+
+
+_VISIT_TIMES = ("start_date", "end_date", "due_date", "visit_date", "date_created", "date_modified")
+_VISIT_COLUMNS = ("visit_id", "study_key", "interval_id", "interval_name", "subject_id", "subject_key", "start_date",
+                  "end_date", "due_date", "visit_date", "visit_date_form", "visit_date_question", "deleted",
+                  "date_created", "date_modified")
+
+
+def _visits_sql(zulu: bool, rename) -> str:
+    cols = [f"{_iso_sql(c, zulu) if c in _VISIT_TIMES else c} AS \"{rename(c)}\"" for c in _VISIT_COLUMNS]
+    return "SELECT " + ", ".join(cols) + " FROM visits"
+
+
+TO_WIRE_FORMAT_SQL = _visits_sql(True, lambda c: c.split("_")[0] + "".join(p.title() for p in c.split("_")[1:]))
+
+ENTITY_JSON_EXPORT_SQL = _visits_sql(False, lambda c: c)
