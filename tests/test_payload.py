@@ -169,3 +169,24 @@ def test_wide_export_keeps_number_literals(spark):
     rows = {r.recordId: r for r in records_wide(records, ["w", "t", "dateCreated"]).collect()}
     assert (rows[1].w, rows[1].t, rows[1].dateCreated) == ("150.0", "36.60", "2025-02-03T04:05:06")
     assert (rows[2].w, rows[2].dateCreated) == (None, "2025-02-03T04:05:06.000007")
+
+
+def test_per_form_export_counts(spark, odd_dir):
+    forms = pd.read_parquet(f"{odd_dir}/forms.parquet")
+    forms = forms.sort_values(["form_id", "revision", "date_modified", "form_key"]).groupby("form_id").tail(1)
+    forms = forms[forms.study_key == "ONC-3017"]
+    variables = pd.read_parquet(f"{odd_dir}/variables.parquet").sort_values("variable_id")
+    cur = current_pdf(odd_dir)
+    meta = ["recordId", "subjectKey", "visitId", "formId", "recordStatus", "dateCreated"]
+    expected = {}
+    for f in forms.itertuples():
+        names = list(dict.fromkeys(variables[(variables.study_key == "ONC-3017") & (variables.form_id == f.form_id)].variable_name))
+        seen, kept = set(), []
+        for n in meta + names:
+            if n.lower() not in seen:
+                seen.add(n.lower())
+                kept.append(n)
+        rows = int(((cur.study_key == "ONC-3017") & (cur.form_id == f.form_id)).sum())
+        expected[f.form_id] = (f.form_key, rows, len(kept))
+    got = {r.form_id: (r.table_name, r.row_count, r.column_count) for r in exports.per_form_export(spark, odd_dir).collect()}
+    assert got == expected
