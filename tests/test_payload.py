@@ -190,3 +190,20 @@ def test_per_form_export_counts(spark, odd_dir):
         expected[f.form_id] = (f.form_key, rows, len(kept))
     got = {r.form_id: (r.table_name, r.row_count, r.column_count) for r in exports.per_form_export(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_filter_payload_reads_requested_types(spark):
+    from trialframe.operators.filters import filter_payload
+
+    # Made-up payloads with loosely typed values.
+    records = spark.createDataFrame(
+        [(1, '{"sysbp":150,"arm":"A","fast":true}'), (2, '{"sysbp":"150","arm":"A","fast":true}'),
+         (3, '{"sysbp":150.5,"arm":"B","fast":false}'), (4, '{"sysbp":160.0,"arm":"A","fast":"true"}'), (5, "[]")],
+        "record_id long, record_data string",
+    )
+    hits = filter_payload(records, {"sysbp": (">", 140), "arm": ["A"]}, {"sysbp": "bigint", "arm": "string"})
+    assert sorted(r.record_id for r in hits.collect()) == [1, 4]
+    flags = filter_payload(records, {"fast": True}, {"fast": "boolean"})
+    assert sorted(r.record_id for r in flags.collect()) == [1, 2]
+    wide = filter_payload(records, {"sysbp": (">", 150.1)}, {"sysbp": "double"})
+    assert sorted(r.record_id for r in wide.collect()) == [3, 4]

@@ -169,3 +169,12 @@ def test_dictionary_csv_and_zip(spark, scratch_dir):
             out.write(buf.getvalue())
     forms = dictionary_table(read_dictionary_zips(spark, zips), "FORMS").collect()
     assert len(forms) == 2 and {r.form_name for r in forms} == {'Vital "Signs"'}
+
+
+def test_entity_options(spark):
+    df = spark.createDataFrame([('{"ts": ""}',), ('{"ts": "bad"}',)], "item string")
+    typed, rejects = normalize_entity(df, [("ts", "timestamp")], missing_date_as_null=True)
+    assert [r.ts for r in typed.collect()] == [None] and rejects.count() == 1
+    strict, _ = normalize_entity(df, [("ts", "timestamp")], fail_on_reject=True)
+    with pytest.raises(Exception):
+        strict.collect()

@@ -52,8 +52,11 @@ def _field(entries: Column, name: str) -> Column:
     return F.get(F.array_sort(named, lambda a, b: F.when(a["key"] == b["key"], 0).when(a["key"] == camel(name), -1).otherwise(1)), 0)
 
 
-def coerce(entry: Column, dtype: str, as_of: Column) -> tuple[Column, Column]:
-    """``(value, reject_reason)`` of one field entry under the declared ``dtype``."""
+def coerce(entry: Column, dtype: str, as_of: Column, missing_date: str | None = MISSING_DATE) -> tuple[Column, Column]:
+    """``(value, reject_reason)`` of one field entry under the declared ``dtype``.
+
+    ``missing_date`` is what a NULL or empty timestamp becomes (None for NULL).
+    """
     value, kind = entry["value"], entry["kind"]
     absent = entry.isNull()
     no_reason = F.lit(None).cast("string")
@@ -79,7 +82,7 @@ def coerce(entry: Column, dtype: str, as_of: Column) -> tuple[Column, Column]:
         parsed = F.when(kind == "string", iso_to_utc(value))
         bad = ~empty & parsed.isNull()
         if dtype == "timestamp":
-            missing = F.when(absent, as_of).otherwise(F.lit(MISSING_DATE).cast("timestamp_ntz"))
+            missing = F.when(absent, as_of).otherwise(F.lit(missing_date).cast("timestamp_ntz"))
             out = F.when(empty, missing).otherwise(parsed)
         else:
             out = F.when(empty, F.lit(None).cast("timestamp_ntz")).otherwise(parsed)
@@ -99,12 +102,16 @@ def normalize_entity(
     text: str = "item",
     as_of: str = "1970-01-01 00:00:00",
     keep: Sequence[str] = (),
+    missing_date_as_null: bool = False,
+    fail_on_reject: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Typed rows from the JSON object texts in column ``text``; returns ``(typed, rejects)``.
 
     ``fields`` lists ``(snake_case name, type)`` pairs, types as described in the module. Items
-    that are not JSON objects, or hold a malformed timestamp, go to ``rejects`` with a reason.
-    ``keep`` names input columns carried along (page and position, say).
+    that are not JSON objects, or hold a malformed timestamp, go to ``rejects`` with a reason; with
+    ``fail_on_reject`` the first such item raises instead. ``as_of`` fills timestamps whose key is
+    absent; ``missing_date_as_null`` turns the source's missing-date sentinel into NULL. ``keep``
+    names input columns carried along (page and position, say).
     """
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     staged = items.select(*keep, F.col(text).alias("_item"), payload_entries(F.col(text)).alias("_e"),
@@ -112,10 +119,12 @@ def normalize_entity(
     staged = staged.select(*keep, "_item", "_object", *[_field(F.col("_e"), name).alias(f"_f_{name}") for name, _ in fields])
     values, reasons = [], []
     for name, dtype in fields:
-        v, r = coerce(F.col(f"_f_{name}"), dtype, as_of_ts)
+        v, r = coerce(F.col(f"_f_{name}"), dtype, as_of_ts, None if missing_date_as_null else MISSING_DATE)
         values.append(v.alias(name))
         reasons.append(r)
     reason = F.when(~F.col("_object"), F.lit("not_an_object")).otherwise(F.coalesce(*reasons))
+    if fail_on_reject:
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("rejected item: "), reason)))
     typed_all = staged.select(*keep, "_item", *values, reason.alias("_reason"))
     typed = typed_all.where(F.col("_reason").isNull()).select(*keep, *[n for n, _ in fields])
     rejects = typed_all.where(F.col("_reason").isNotNull()).select(*keep, F.col("_item").alias("item"), F.col("_reason").alias("reason"))

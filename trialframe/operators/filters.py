@@ -79,13 +79,48 @@ def filter_record_data(
     Strings, booleans, nulls, numbers with a fractional value and absent keys never match. The
     value read is added as ``column`` (default: the variable name) of type bigint.
     """
-    from trialframe.functions.spec import OPERATORS
+    out = filter_payload(records, {variable: (op, value)}, {variable: "bigint"})
+    return out.withColumnRenamed(variable, column) if column and column != variable else out
 
-    entry = F.get(F.filter(payload_entries(F.col("record_data")), lambda e: e["key"] == variable), 0)
-    name = column or variable
-    staged = records.withColumn("_entry", entry)
-    out = staged.withColumn(name, integral_number(F.col("_entry.value"), F.col("_entry.kind"))).drop("_entry")
-    return out.where(OPERATORS[op](F.col(name), F.lit(value)))
+
+#: How a payload value is read for a comparison: the JSON kinds accepted and the Spark type.
+PAYLOAD_READS = {
+    "bigint": ("number",),
+    "double": ("number",),
+    "string": ("string",),
+    "boolean": ("boolean",),
+}
+
+
+def payload_value(entries, name: str, read: str):
+    """The payload value of ``name`` read as ``read`` (see :data:`PAYLOAD_READS`), else NULL.
+
+    ``bigint`` accepts only numbers with an integral value (``150`` or ``150.0``).
+    """
+    entry = F.get(F.filter(entries, lambda e: e["key"] == name), 0)
+    if read == "bigint":
+        return integral_number(entry["value"], entry["kind"])
+    if read == "double":
+        return F.when(entry["kind"] == "number", entry["value"].try_cast("double"))
+    if read == "boolean":
+        return F.when(entry["kind"] == "boolean", entry["value"] == "true")
+    if read == "string":
+        return F.when(entry["kind"] == "string", entry["value"])
+    raise ValueError(f"unknown read type {read!r}; use one of {sorted(PAYLOAD_READS)}")
+
+
+def filter_payload(records: DataFrame, spec: Mapping[str, Any], reads: Mapping[str, str]) -> DataFrame:
+    """Records whose payload meets every condition of ``spec`` (a filter specification over
+    payload keys), each key read with the type named in ``reads``. The values read are added as
+    columns named by their keys."""
+    from trialframe.functions.spec import condition
+
+    staged = records.withColumn("_entries", payload_entries(F.col("record_data")))
+    staged = staged.select("*", *[payload_value(F.col("_entries"), k, reads[k]).alias(k) for k in spec]).drop("_entries")
+    pred = F.lit(True)
+    for key, cond in spec.items():
+        pred = pred & condition(F.col(key), cond)
+    return staged.where(pred)
 
 
 def select_record_scope(

@@ -10,7 +10,7 @@ from trialframe.operators.current import current_records as current_records_of
 from trialframe.plans.common import CURRENT_RECORDS_CTE, LATEST_FORMS_CTE, current, forms_latest, table
 from trialframe.session import run_dir
 from trialframe.sinks.current_state import read_current, upsert_latest
-from trialframe.sinks.files import write_json_lines
+from trialframe.sinks.files import export_entity
 
 RECORDS_SCHEMA = (
     "record_id bigint, study_key string, interval_id bigint, form_id bigint, form_key string, site_id bigint, "
@@ -146,7 +146,7 @@ VISITS_JSON_SCHEMA = (
 def entity_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits dumped as snake_case JSON lines with ISO timestamps, read back from the folder."""
     target = f"{run_dir(spark, 'entity_json_export')}/visits"
-    write_json_lines(normalize.with_iso_timestamps(table(spark, data_dir, "visits")), target)
+    export_entity(table(spark, data_dir, "visits"), target, "json")
     return spark.read.schema(VISITS_JSON_SCHEMA).json(target)
 
 

@@ -68,6 +68,23 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+def export_entity(df: DataFrame, path: str, fmt: str = "json", wire: bool = False) -> None:
+    """Dump an entity table to ``path``, replacing it, with timestamps as ISO text.
+
+    ``fmt`` is ``json`` (JSON lines with nulls written) or ``csv``; with ``wire`` the names are
+    camelCase and timestamps end in ``Z``, as the source service writes them.
+    """
+    from trialframe.operators.normalize import to_wire_format, with_iso_timestamps
+
+    out = to_wire_format(df) if wire else with_iso_timestamps(df)
+    if fmt == "json":
+        write_json_lines(out, path)
+    elif fmt == "csv":
+        write_csv(out, path)
+    else:
+        raise ValueError("fmt must be 'json' or 'csv'")
+
+
 def write_jdbc(
     df: DataFrame,
     url: str,
