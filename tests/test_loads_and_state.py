@@ -125,3 +125,12 @@ def test_job_outcome_rules(spark):
     got = {r.batch_id: (r.final_state, r.timed_out, r.succeeded) for r in job_outcomes(df).collect()}
     assert got == {"done": ("COMPLETED", False, True), "late": ("TIMED_OUT", True, False),
                    "fail": ("FAILED", False, False), "wait": ("RUNNING", False, False)}
+
+
+def test_upsert_with_several_files_per_bucket(spark, sf_dir, scratch_dir):
+    records = spark.read.parquet(f"{sf_dir}/records.parquet").select("record_id", "date_modified", "record_status")
+    upsert_latest(spark, records, f"{scratch_dir}/t", f"{scratch_dir}/s", n_buckets=4, files_per_bucket=3)
+    got = read_current(spark, f"{scratch_dir}/t")
+    expected = current(spark, sf_dir, ["record_id", "date_modified", "record_status"])
+    assert got.count() == expected.count() == got.select("record_id").distinct().count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0

@@ -36,11 +36,14 @@ def upsert_latest(
     version: str = "date_modified",
     n_buckets: int = 64,
     columns: Sequence[str] | None = None,
+    files_per_bucket: int = 1,
 ) -> None:
     """Merge ``updates`` into the current-state table at ``target``.
 
     A row replaces the stored row of its key only when its ``version`` is later. ``staging_root``
-    is a folder this job owns for staged buckets.
+    is a folder this job owns for staged buckets. Each touched bucket is rewritten as
+    ``files_per_bucket`` files (hashed slices of its keys, one task each); choose ``n_buckets``
+    and ``files_per_bucket`` so that a file holds a few hundred megabytes.
     """
     cols = list(columns) if columns is not None else list(updates.columns)
     if updates.isEmpty():
@@ -62,9 +65,10 @@ def upsert_latest(
             .select(*cols, BUCKET)
         )
     staged = f"{staging_root}/{uuid.uuid4().hex}"
-    # Keys are already unique here, so gathering each bucket in one task writes one file per
-    # bucket without concentrating any hot key.
-    merged.repartition(n_buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    # Keys are already unique here, so each (bucket, slice) task writes one file and no hot key
+    # can concentrate rows in one task.
+    slices = F.pmod(F.xxhash64(F.col(key), F.lit("slice")), F.lit(files_per_bucket))
+    merged.repartition(n_buckets * files_per_bucket, BUCKET, slices).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
     (
         spark.read.schema(merged.schema).parquet(staged)
         .select(*cols, BUCKET)
