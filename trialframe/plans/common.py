@@ -23,7 +23,7 @@ def forms_latest(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
     return latest_forms(read_table(spark, data_dir, "forms"), columns)
 
 
-#: DuckDB views used by reference SQL: the current records and one row per form.
+#: DuckDB common table expressions: the current records and one row per form.
 CURRENT_RECORDS_CTE = """current_records AS (
     SELECT * FROM records
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY date_modified DESC) = 1

@@ -1,7 +1,7 @@
 """Extraction jobs: filtered and joined reads of the entity tables.
 
 Each job reads a folder of landed tables and returns one DataFrame. The ``*_SQL`` constants state
-the same results in DuckDB SQL over the same tables and serve as reference checks.
+the same results in DuckDB SQL over the same tables; the tests compare the two.
 """
 
 from __future__ import annotations
