@@ -64,11 +64,15 @@ def upsert_latest(
             .select(key, *[F.col("_r")[c].alias(c) for c in cols if c != key], F.col(f"_r.{BUCKET}").alias(BUCKET))
             .select(*cols, BUCKET)
         )
-    staged = f"{staging_root}/{uuid.uuid4().hex}"
+    slices = F.pmod(F.xxhash64(F.col(key), F.lit("slice")), F.lit(files_per_bucket))
     # Keys are already unique here, so each (bucket, slice) task writes one file and no hot key
     # can concentrate rows in one task.
-    slices = F.pmod(F.xxhash64(F.col(key), F.lit("slice")), F.lit(files_per_bucket))
-    merged.repartition(n_buckets * files_per_bucket, BUCKET, slices).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    laid_out = merged.repartition(n_buckets * files_per_bucket, BUCKET, slices)
+    if existing is None:
+        laid_out.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        return
+    staged = f"{staging_root}/{uuid.uuid4().hex}"
+    laid_out.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
     (
         spark.read.schema(merged.schema).parquet(staged)
         .select(*cols, BUCKET)
