@@ -55,6 +55,26 @@ def first_eligible(sites: DataFrame, forms: DataFrame, subjects: DataFrame, inte
     )
 
 
+def revision_activity(revisions: DataFrame) -> DataFrame:
+    """Audit-trail activity per study, user, role and month of ``date_created``.
+
+    Columns: revisions made, distinct records touched, first and last revision time. Users are
+    heavily skewed, so the first aggregation keys on the record as well: a busy user's rows are
+    spread over many tasks and reduced map-side before the per-user totals.
+    """
+    month = F.trunc(F.col("date_created"), "month").alias("month")
+    keys = ["study_key", "user", "role", "month"]
+    per_record = revisions.groupBy("study_key", "user", "role", month, "record_id").agg(
+        F.count("*").alias("n"), F.min("date_created").alias("first"), F.max("date_created").alias("last")
+    )
+    return per_record.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("n_revisions"),
+        F.count("*").alias("n_records"),
+        F.min("first").alias("first_revision_at"),
+        F.max("last").alias("last_revision_at"),
+    )
+
+
 def preview_records(current: DataFrame, n: int = 5) -> DataFrame:
     """Per study the first ``n`` current records by ``record_id`` and the study's record total.
 

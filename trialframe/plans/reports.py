@@ -126,3 +126,19 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 5
 """
+
+
+def revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly audit-trail activity of every user and role in every study."""
+    return summaries.revision_activity(
+        table(spark, data_dir, "record_revisions", ["study_key", "user", "role", "record_id", "date_created"])
+    )
+
+
+REVISION_ACTIVITY_SQL = """
+SELECT study_key, "user", role, CAST(date_trunc('month', date_created) AS DATE) AS month,
+       count(*) AS n_revisions, count(DISTINCT record_id) AS n_records,
+       min(date_created) AS first_revision_at, max(date_created) AS last_revision_at
+FROM record_revisions
+GROUP BY study_key, "user", role, CAST(date_trunc('month', date_created) AS DATE)
+"""
