@@ -12,11 +12,10 @@ from trialframe.plans.entities import RECORDS_SCHEMA
 
 
 def test_daily_extraction_outcome_and_rerun(spark, sf_dir, scratch_dir):
-    control_path = f"{scratch_dir}/control"
-    daily.copy_control(spark, sf_dir, control_path)
+    control = daily.landed_control(spark, sf_dir, f"{scratch_dir}/control")
     records = current(spark, sf_dir, ["record_id", "study_key", "form_id", "deleted", "record_data"])
     forms = forms_latest(spark, sf_dir)
-    first = daily.run_extraction_day(spark, forms, records, control_path, f"{scratch_dir}/staging",
+    first = daily.run_extraction_day(spark, forms, records, control, f"{scratch_dir}/staging",
                                      f"{scratch_dir}/run1").toPandas()
 
     f = pd.read_parquet(f"{sf_dir}/forms.parquet").sort_values(["form_id", "revision", "date_modified", "form_key"])
@@ -40,22 +39,20 @@ def test_daily_extraction_outcome_and_rerun(spark, sf_dir, scratch_dir):
         else:
             assert r.extraction_status == "PENDING" and pd.isna(r.record_count)
 
-    before = spark.read.parquet(control_path).count(), spark.read.parquet(f"{scratch_dir}/staging").count()
-    again = daily.run_extraction_day(spark, forms, records, control_path, f"{scratch_dir}/staging", f"{scratch_dir}/run2")
+    before = control.read().count(), spark.read.parquet(f"{scratch_dir}/staging").count()
+    again = daily.run_extraction_day(spark, forms, records, control, f"{scratch_dir}/staging", f"{scratch_dir}/run2")
     again.count()
-    after = spark.read.parquet(control_path).count(), spark.read.parquet(f"{scratch_dir}/staging").count()
+    after = control.read().count(), spark.read.parquet(f"{scratch_dir}/staging").count()
     assert before == after
 
 
 def test_control_snapshot_appends_once(spark, sf_dir, scratch_dir):
-    control_path = f"{scratch_dir}/control"
-    daily.copy_control(spark, sf_dir, control_path)
+    control = daily.landed_control(spark, sf_dir, f"{scratch_dir}/control")
     forms = forms_latest(spark, sf_dir)
-    rows = daily.materialize(loads.control_snapshot(forms, daily.read_control(spark, control_path), "2026-06-15"),
-                             f"{scratch_dir}/a")
+    rows = daily.materialize(loads.control_snapshot(forms, control.read(), "2026-06-15"), f"{scratch_dir}/a")
     assert rows.count() == forms.count()
-    daily.append_control(rows, control_path)
-    assert loads.control_snapshot(forms, daily.read_control(spark, control_path), "2026-06-15").count() == 0
+    control.append(rows)
+    assert loads.control_snapshot(forms, control.read(), "2026-06-15").count() == 0
 
 
 def test_batches_of_twenty(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialframe.operators import loads
 from trialframe.plans.common import current, forms_latest, table
 from trialframe.session import run_dir
+from trialframe.sinks.files import read_if_exists
 
 LOAD_DATE = "2026-06-14"
 EXTRACTED_AT = "2026-06-14 06:00:00"
@@ -17,13 +18,45 @@ STAGING_COLUMNS = ["load_date", "study_key", "form_id", "form_key", "record_id",
                    "extraction_timestamp"]
 
 
-def copy_control(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the landed control history as a control table partitioned by study and day."""
-    table(spark, data_dir, "load_control").write.mode("overwrite").partitionBy(*CONTROL_PARTITIONS).parquet(path)
+class ControlTable:
+    """The control history: landed rows (read-only) plus rows appended by this library.
 
+    Appended rows go to a Parquet table at ``path`` partitioned by study and load date; reading
+    returns the union of both, so a landed history is used as it is, without a copy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
+        self.spark = spark
+        self.path = path
+        self.history = history.select(*loads.CONTROL_COLUMNS) if history is not None else None
+
+    def read(self) -> DataFrame:
+        appended = read_if_exists(self.spark, self.path)
+        if appended is not None:
+            appended = appended.select(*[F.col(c).cast(t).alias(c) for c, t in CONTROL_TYPES])
+        parts = [p for p in (self.history, appended) if p is not None]
+        if not parts:
+            return self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in CONTROL_TYPES))
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
+
+    def append(self, rows: DataFrame) -> None:
+        append_control(rows, self.path)
+
+
+CONTROL_TYPES = (
+    ("study_key", "string"), ("form_id", "bigint"), ("form_key", "string"), ("form_name", "string"),
+    ("form_type", "string"), ("revision", "bigint"), ("disabled", "boolean"), ("date_created", "timestamp_ntz"),
+    ("date_modified", "timestamp_ntz"), ("record_count", "bigint"), ("extraction_status", "string"),
+    ("last_extracted", "timestamp_ntz"), ("error_message", "string"), ("load_date", "date"),
+)
 
-def read_control(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*loads.CONTROL_COLUMNS)
+
+def landed_control(spark: SparkSession, data_dir: str, path: str) -> ControlTable:
+    """The landed control history of ``data_dir`` with appended rows kept at ``path``."""
+    return ControlTable(spark, path, table(spark, data_dir, "load_control"))
 
 
 def append_control(df: DataFrame, path: str) -> None:
@@ -59,7 +92,7 @@ def run_extraction_day(
     spark: SparkSession,
     forms: DataFrame,
     records: DataFrame,
-    control_path: str,
+    control: ControlTable,
     staging_path: str,
     work: str,
     load_date: str = LOAD_DATE,
@@ -79,12 +112,12 @@ def run_extraction_day(
     """
     day = F.lit(load_date).cast("date")
     latest = forms
-    snapshot = materialize(loads.control_snapshot(latest, read_control(spark, control_path), load_date), f"{work}/snapshot")
+    snapshot = materialize(loads.control_snapshot(latest, control.read(), load_date), f"{work}/snapshot")
     if not snapshot.isEmpty():
-        append_control(snapshot, control_path)
-    control = read_control(spark, control_path).where(F.col("load_date") == day)
+        control.append(snapshot)
+    today = control.read().where(F.col("load_date") == day)
     done = (
-        control.where(F.col("extraction_status") == loads.SUCCESS)
+        today.where(F.col("extraction_status") == loads.SUCCESS)
         .groupBy("study_key", "form_id")
         .agg(F.max_by("record_count", "last_extracted").alias("done_count"), F.lit(True).alias("_done"))
     )
@@ -108,7 +141,7 @@ def run_extraction_day(
             .agg(F.count("*").alias("record_count"))
         )
         status = materialize(loads.status_rows(batches, counts, load_date, extracted_at), f"{work}/status")
-        append_control(loads.status_as_control(status, latest), control_path)
+        control.append(loads.status_as_control(status, latest))
     outcome = latest.select("study_key", "form_id", "form_key").join(done, ["study_key", "form_id"], "left").join(
         batches.select("study_key", "form_id", "batch_no"), ["study_key", "form_id"], "left"
     )
@@ -129,11 +162,10 @@ def run_extraction_day(
 def daily_form_extraction(spark: SparkSession, data_dir: str, load_date: str = LOAD_DATE, batch_size: int = 20) -> DataFrame:
     """One day's extraction over a working copy of the landed control history."""
     work = run_dir(spark, "daily_form_extraction")
-    control_path = f"{work}/control"
-    copy_control(spark, data_dir, control_path)
+    control = landed_control(spark, data_dir, f"{work}/control")
     records = current(spark, data_dir, ["record_id", "study_key", "form_id", "deleted", "record_data"])
     result = run_extraction_day(
-        spark, forms_latest(spark, data_dir), records, control_path, f"{work}/staging", f"{work}/run",
+        spark, forms_latest(spark, data_dir), records, control, f"{work}/staging", f"{work}/run",
         load_date, batch_size,
     )
     return materialize(result, f"{work}/result")
@@ -142,13 +174,9 @@ def daily_form_extraction(spark: SparkSession, data_dir: str, load_date: str = L
 def control_snapshot(spark: SparkSession, data_dir: str, load_date: str = "2026-06-15") -> DataFrame:
     """Append the day's PENDING snapshot to a copy of the control history; return the appended rows."""
     work = run_dir(spark, "control_snapshot")
-    control_path = f"{work}/control"
-    copy_control(spark, data_dir, control_path)
-    rows = materialize(
-        loads.control_snapshot(forms_latest(spark, data_dir), read_control(spark, control_path), load_date),
-        f"{work}/appended",
-    )
-    append_control(rows, control_path)
+    control = landed_control(spark, data_dir, f"{work}/control")
+    rows = materialize(loads.control_snapshot(forms_latest(spark, data_dir), control.read(), load_date), f"{work}/appended")
+    control.append(rows)
     return rows.select(
         "study_key", "form_id", "form_key", "form_name", "form_type", "revision", "disabled", "record_count",
         "extraction_status", "last_extracted", "error_message", "load_date",
@@ -200,13 +228,12 @@ def raw_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status rows of the day's pending forms after staging, appended to a copy of the history."""
     work = run_dir(spark, "control_status")
-    control_path = f"{work}/control"
-    copy_control(spark, data_dir, control_path)
-    pending = loads.pending_forms(read_control(spark, control_path), LOAD_DATE)
+    control = landed_control(spark, data_dir, f"{work}/control")
+    pending = loads.pending_forms(control.read(), LOAD_DATE)
     staged = _staged(spark, data_dir, work)
     counts = staged.groupBy("study_key", "form_id").agg(F.count("*").alias("record_count"))
     status = materialize(loads.status_rows(pending, counts, LOAD_DATE, EXTRACTED_AT), f"{work}/status")
-    append_control(loads.status_as_control(status, forms_latest(spark, data_dir)), control_path)
+    control.append(loads.status_as_control(status, forms_latest(spark, data_dir)))
     return status
 
 
