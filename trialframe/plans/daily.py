@@ -60,7 +60,8 @@ def landed_control(spark: SparkSession, data_dir: str, path: str) -> ControlTabl
 
 
 def append_control(df: DataFrame, path: str) -> None:
-    df.select(*loads.CONTROL_COLUMNS).write.mode("append").partitionBy(*CONTROL_PARTITIONS).parquet(path)
+    rows = df.select(*loads.CONTROL_COLUMNS).hint("rebalance", *CONTROL_PARTITIONS)
+    rows.write.mode("append").partitionBy(*CONTROL_PARTITIONS).parquet(path)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -70,9 +71,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_staging(staged: DataFrame, path: str) -> None:
-    """Replace only the (study, day, form) partitions present in ``staged``."""
+    """Replace only the (study, day, form) partitions present in ``staged``.
+
+    The rebalance hint lets adaptive execution gather each form into few files while splitting a
+    very large form over several tasks.
+    """
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", "study_key", "form_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STAGING_PARTITIONS)
         .parquet(path)
