@@ -153,5 +153,5 @@ def select_record_scope(
         "record_id",
         "form_id",
         "variable_name",
-        F.col("_p").getItem(F.col("variable_name")).alias("value"),
+        F.col("_p")[F.col("variable_name")].alias("value"),
     )
