@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage that every executor can reach. Only when
-    the session has none (a local session, as in tests) a fresh local folder is created and set
-    as the checkpoint folder, so later calls in the same session agree.
+    On a cluster this setting must name shared storage that every executor can reach, and a
+    session without it is refused. Only a local session (as in tests) that has none gets a fresh
+    local folder, set as its checkpoint folder so later calls in the same session agree.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="trialframe-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
