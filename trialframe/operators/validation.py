@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.payload import is_json_integer, payload_entries
 from trialframe.functions.types import BOOLEAN_TYPES, INTEGER_TYPES, NUMBER_TYPES, STRING_TYPES
+from trialframe.session import shared_dir
 
 CHECKS = ("known_form", "known_variables", "required", "types")
 
@@ -47,27 +48,35 @@ def variable_catalog(variables: DataFrame) -> DataFrame:
     )
 
 
-def _violations(df: DataFrame, check: str, code: Column | str, position: Column | None, name: Column | None) -> DataFrame:
+def _violations(df: DataFrame, check: Column | str, code: Column | str, position: Column | None, name: Column | None) -> DataFrame:
     return df.select(
         "study_key",
         "batch_id",
         "row_index",
-        F.lit(check).alias("check"),
+        (F.lit(check) if isinstance(check, str) else check).alias("check"),
         (position if position is not None else F.lit(None)).cast("int").alias("position"),
         (name if name is not None else F.lit(None)).cast("string").alias("variable_name"),
         (F.lit(code) if isinstance(code, str) else code).alias("code"),
     )
 
 
-def _catalog_forms(catalog: DataFrame) -> DataFrame:
-    return catalog.select("study_key", F.col("form_key").alias("resolved_form_key")).distinct()
+def _with_form_known(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Resolved requests with ``_form_known``: whether their form has catalogued variables.
+
+    One left join serves both the ``known_form`` check and the requests that go on to the
+    payload checks, so the requests are joined to the catalog's forms once.
+    """
+    forms = catalog.select("study_key", F.col("form_key").alias("resolved_form_key")).distinct()
+    return (
+        resolved.where(~F.col("unresolved"))
+        .join(forms.withColumn("_form_known", F.lit(True)), ["study_key", "resolved_form_key"], "left")
+        .withColumn("_form_known", F.coalesce(F.col("_form_known"), F.lit(False)))
+    )
 
 
 def _checked(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """Resolved requests whose form has catalogued variables."""
-    return resolved.where(~F.col("unresolved")).join(
-        _catalog_forms(catalog), ["study_key", "resolved_form_key"], "left_semi"
-    )
+    return _with_form_known(resolved, catalog).where(F.col("_form_known")).drop("_form_known")
 
 
 def _entries(df: DataFrame) -> DataFrame:
@@ -80,41 +89,57 @@ def _entries(df: DataFrame) -> DataFrame:
     )
 
 
-def check_known_form(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Resolved requests whose form key has no catalogued variables in the study."""
-    failing = resolved.where(~F.col("unresolved")).join(
-        _catalog_forms(catalog), ["study_key", "resolved_form_key"], "left_anti"
-    )
-    return _violations(failing, "known_form", "unknown_form", None, None)
-
-
-def check_known_variables(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Payload keys not catalogued for the request's form, at their distinct-key positions."""
-    names = catalog.select(
-        F.col("study_key").alias("_c_study"), F.col("form_key").alias("_c_form"), F.col("variable_name").alias("_c_name")
+def _entry_findings(checked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every payload entry of ``checked`` requests with its finding, from one left join to the
+    catalog on (study, form, name): ``known_variables``/``unknown_variable`` for an uncatalogued
+    key, ``types``/``unknown_type`` or ``types``/``type_mismatch`` for a non-null value that does
+    not fit its declared type, NULL code otherwise. The catalog has one row per key, so the join
+    does not fan out."""
+    defs = catalog.select(
+        F.col("study_key").alias("_c_study"),
+        F.col("form_key").alias("_c_form"),
+        F.col("variable_name").alias("_c_name"),
+        F.col("variable_type").alias("_c_type"),
     )
-    entries = _entries(_checked(resolved, catalog))
-    unknown = entries.join(
-        names,
+    joined = _entries(checked).join(
+        defs,
         (F.col("study_key") == F.col("_c_study"))
         & (F.col("resolved_form_key") == F.col("_c_form"))
         & (F.col("e.key") == F.col("_c_name")),
-        "left_anti",
+        "left",
+    )
+    known = F.col("_c_name").isNotNull()
+    fits = type_fits(F.col("_c_type"), F.col("e.value"), F.col("e.kind"))
+    code = (
+        F.when(~known, "unknown_variable")
+        .when(F.col("e.kind") == "null", F.lit(None))
+        .when(fits.isNull(), "unknown_type")
+        .when(~fits, "type_mismatch")
+    )
+    return joined.select(
+        "study_key",
+        "batch_id",
+        "row_index",
+        F.when(known, "types").otherwise("known_variables").alias("_check"),
+        code.alias("_code"),
+        F.col("e.position").alias("_position"),
+        F.col("e.key").alias("_key"),
     )
-    return _violations(unknown, "known_variables", "unknown_variable", F.col("e.position"), F.col("e.key"))
 
 
-def check_required(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Required catalog variables whose key is absent from the payload.
+def _entry_violations(checked: DataFrame, catalog: DataFrame, checks) -> DataFrame:
+    findings = _entry_findings(checked, catalog).where(
+        F.col("_code").isNotNull() & F.col("_check").isin(*checks)
+    )
+    return _violations(findings, F.col("_check"), F.col("_code"), F.col("_position"), F.col("_key"))
 
-    A variable is required only when the catalog carries a true ``required`` marker; without that
-    column no variable is required and the check yields no rows.
-    """
+
+def _required_violations(checked: DataFrame, catalog: DataFrame) -> DataFrame:
     required = F.col("required") if "required" in catalog.columns else F.lit(False)
     needed = catalog.where(required).select(
         "study_key", F.col("form_key").alias("resolved_form_key"), "variable_name"
     )
-    requests = _checked(resolved, catalog).select(
+    requests = checked.select(
         "study_key", "batch_id", "row_index", "resolved_form_key",
         F.transform(payload_entries(F.col("data")), lambda e: e["key"]).alias("_keys"),
     )
@@ -124,6 +149,26 @@ def check_required(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     return _violations(missing, "required", "missing_required", None, F.col("variable_name"))
 
 
+def check_known_form(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Resolved requests whose form key has no catalogued variables in the study."""
+    failing = _with_form_known(resolved, catalog).where(~F.col("_form_known"))
+    return _violations(failing, "known_form", "unknown_form", None, None)
+
+
+def check_known_variables(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Payload keys not catalogued for the request's form, at their distinct-key positions."""
+    return _entry_violations(_checked(resolved, catalog), catalog, ["known_variables"])
+
+
+def check_required(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Required catalog variables whose key is absent from the payload.
+
+    A variable is required only when the catalog carries a true ``required`` marker; without that
+    column no variable is required and the check yields no rows.
+    """
+    return _required_violations(_checked(resolved, catalog), catalog)
+
+
 def type_fits(declared: Column, value: Column, kind: Column) -> Column:
     """Whether a non-null JSON value fits a declared type; NULL for type names without a rule."""
     t = F.lower(declared)
@@ -138,36 +183,26 @@ def type_fits(declared: Column, value: Column, kind: Column) -> Column:
 
 def check_types(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalogued non-null payload values whose JSON kind does not fit the declared type."""
-    defs = catalog.select(
-        F.col("study_key").alias("_c_study"),
-        F.col("form_key").alias("_c_form"),
-        F.col("variable_name").alias("_c_name"),
-        F.col("variable_type").alias("_c_type"),
-    )
-    entries = _entries(_checked(resolved, catalog)).where(F.col("e.kind") != "null")
-    joined = entries.join(
-        defs,
-        (F.col("study_key") == F.col("_c_study"))
-        & (F.col("resolved_form_key") == F.col("_c_form"))
-        & (F.col("e.key") == F.col("_c_name")),
-    )
-    fits = type_fits(F.col("_c_type"), F.col("e.value"), F.col("e.kind"))
-    failing = joined.where(fits.isNull() | ~fits)
-    code = F.when(fits.isNull(), "unknown_type").otherwise("type_mismatch")
-    return _violations(failing, "types", code, F.col("e.position"), F.col("e.key"))
+    return _entry_violations(_checked(resolved, catalog), catalog, ["types"])
 
 
 def all_violations(resolved: DataFrame, catalog: DataFrame, checks=CHECKS) -> DataFrame:
-    parts = {
-        "known_form": check_known_form,
-        "known_variables": check_known_variables,
-        "required": check_required,
-        "types": check_types,
-    }
-    out = None
-    for name in checks:
-        v = parts[name](resolved, catalog)
-        out = v if out is None else out.unionByName(v)
+    """Violations of the named checks. The form test is one left join whose result feeds both the
+    ``known_form`` rows and the payload checks; unknown keys and type errors come from one
+    explode and one catalog join."""
+    form = _with_form_known(resolved, catalog)
+    checked = form.where(F.col("_form_known")).drop("_form_known")
+    parts = []
+    if "known_form" in checks:
+        parts.append(_violations(form.where(~F.col("_form_known")), "known_form", "unknown_form", None, None))
+    if "required" in checks:
+        parts.append(_required_violations(checked, catalog))
+    entry_checks = [c for c in ("known_variables", "types") if c in checks]
+    if entry_checks:
+        parts.append(_entry_violations(checked, catalog, entry_checks))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -193,6 +228,10 @@ def validate_batch(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     batch is rejected (any request of the batch has a violation)."""
     v = all_violations(resolved, catalog)
     firsts = v.groupBy("batch_id", "row_index").agg(F.min(first_violation_key(v)).alias("_first"))
+    # Both the per-request join and the per-batch flag read the first violations; a reliable
+    # checkpoint in the shared folder computes them once (at most one row per failing request).
+    shared_dir(firsts.sparkSession)
+    firsts = firsts.checkpoint(eager=True)
     rows = resolved.join(firsts, ["batch_id", "row_index"], "left")
     batch_bad = firsts.groupBy("batch_id").agg(F.lit(True).alias("_bad"))
     rows = rows.join(batch_bad, "batch_id", "left")
