@@ -85,7 +85,7 @@ def deliver(
 
     ``send`` takes one outbox row as a dict and returns a receipt text (a job id, say). It runs in
     the executors, one call per batch; it should be idempotent per ``batch_id`` because a lost task
-    is retried. Returns the receipts written by this call.
+    is retried. Returns every receipt in ``receipts_path``, earlier runs' included.
     """
     import datetime as dt
 
