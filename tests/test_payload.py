@@ -85,6 +85,24 @@ def test_normalize_records_matches_python(spark, odd_dir):
     assert got == expected
 
 
+def test_rejected_records_are_the_malformed_payloads(spark, odd_dir):
+    from trialframe.operators.current import current_records
+    from trialframe.operators.normalize import normalize_records
+
+    cur = current_pdf(odd_dir)
+    expected = {
+        (r.record_id, r.study_key, r.record_data)
+        for r in cur.itertuples()
+        if oracle.parse(r.record_data)[0] == "malformed"
+    }
+    records = current_records(spark.read.parquet(f"{odd_dir}/records.parquet"))
+    typed, rejects = normalize_records(records)
+    got = {(r.record_id, r.study_key, r.record_data) for r in rejects.collect()}
+    assert got == expected
+    assert {r.reason for r in rejects.collect()} <= {"malformed_json"}
+    assert typed.count() + len(expected) == len(cur)
+
+
 def test_select_record_scope_matches_python(spark, odd_dir):
     forms = pd.read_parquet(f"{odd_dir}/forms.parquet")
     forms = forms.sort_values(["form_id", "revision", "date_modified", "form_key"]).groupby("form_id").tail(1)

@@ -22,22 +22,38 @@ def n_items(items: Column) -> Column:
     return F.coalesce(F.size(items), F.lit(0)).cast("int")
 
 
-def normalize_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records with the payload as ``map<string,string>`` and a reject table.
+TYPED_RECORD_COLUMNS = ["record_id", "study_key", "form_id", "subject_key", "visit_id", "deleted", "date_modified",
+                        "n_keywords", "payload"]
+REJECT_COLUMNS = ["record_id", "study_key", "record_data", "reason"]
 
-    Returns ``(typed, rejects)``. A payload that is valid JSON but not an object gives an empty
-    map; malformed text (empty text included) goes to ``rejects`` as
-    ``(record_id, study_key, record_data, reason)``.
+
+def record_outcomes(current: DataFrame) -> DataFrame:
+    """Typed and rejected records in one table, told apart by ``outcome`` (``typed``/``rejected``).
+
+    Typed rows carry the payload as ``map<string,string>``; a payload that is valid JSON but not an
+    object gives an empty map. Malformed text (empty text included) is rejected with its raw text
+    and ``reason``. One table lets one job write both sets, partitioned by ``outcome``.
     """
-    staged = current.withColumn("_state", payload_state(F.col("record_data")))
-    typed = staged.where(F.col("_state") != "malformed").select(
+    bad = payload_state(F.col("record_data")) == "malformed"
+    return current.select(
         "record_id", "study_key", "form_id", "subject_key", "visit_id", "deleted", "date_modified",
         n_items(F.col("keywords")).alias("n_keywords"),
-        entries_to_map(payload_entries(F.col("record_data"))).alias("payload"),
-    )
-    rejects = staged.where(F.col("_state") == "malformed").select(
-        "record_id", "study_key", "record_data", F.lit("malformed_json").alias("reason")
+        F.when(~bad, entries_to_map(payload_entries(F.col("record_data")))).alias("payload"),
+        F.when(bad, F.col("record_data")).alias("record_data"),
+        F.when(bad, F.lit("malformed_json")).alias("reason"),
+        F.when(bad, F.lit("rejected")).otherwise(F.lit("typed")).alias("outcome"),
     )
+
+
+def normalize_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records with the payload as ``map<string,string>`` and a reject table.
+
+    Returns ``(typed, rejects)``, both views of :func:`record_outcomes`; rejects are
+    ``(record_id, study_key, record_data, reason)``.
+    """
+    outcomes = record_outcomes(current)
+    typed = outcomes.where(F.col("outcome") == "typed").select(*TYPED_RECORD_COLUMNS)
+    rejects = outcomes.where(F.col("outcome") == "rejected").select(*REJECT_COLUMNS)
     return typed, rejects
 
 

@@ -10,7 +10,7 @@ from trialframe.operators.current import current_records as current_records_of
 from trialframe.plans.common import CURRENT_RECORDS_CTE, LATEST_FORMS_CTE, current, forms_latest, table
 from trialframe.session import run_dir
 from trialframe.sinks.current_state import read_current, upsert_latest
-from trialframe.sinks.files import export_entity
+from trialframe.sinks.files import export_entity, write_parquet
 
 RECORDS_SCHEMA = (
     "record_id bigint, study_key string, interval_id bigint, form_id bigint, form_key string, site_id bigint, "
@@ -39,9 +39,13 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = spark.read.schema(RECORDS_SCHEMA).parquet(f"{data_dir}/records.parquet")
     cols = ["record_id", "study_key", "form_id", "subject_key", "visit_id", "deleted", "date_modified",
             "keywords", "record_data"]
-    typed, rejects = normalize.normalize_records(current_records_of(records, cols))
-    rejects.write.mode("overwrite").parquet(f"{run_dir(spark, 'normalize_records')}/rejects")
-    return typed
+    outcomes = normalize.record_outcomes(current_records_of(records, cols))
+    # One job writes typed rows and rejects side by side, so the current-state shuffle and the
+    # payload parse run once; the rejects stay in the run folder's outcome=rejected part.
+    target = f"{run_dir(spark, 'normalize_records')}/outcomes"
+    write_parquet(outcomes, target, partition_by=["outcome"])
+    written = spark.read.schema(outcomes.schema).parquet(target)
+    return written.where(F.col("outcome") == "typed").select(*normalize.TYPED_RECORD_COLUMNS)
 
 
 
