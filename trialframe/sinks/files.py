@@ -138,7 +138,9 @@ def write_column_parts(
 ) -> list[tuple[str, list[str]]]:
     """Write ``df`` as one or more part tables through ``write_table(part_df, name)``.
 
-    Every part holds every row. Returns ``(table_name, columns)`` per written part.
+    Every part holds every row. Returns ``(table_name, columns)`` per written part. Each part is a
+    separate write, so a costly ``df`` should be a written (columnar) table that every part reads
+    only its own columns from.
     """
     parts = column_parts(df.columns, key, max_columns)
     names = part_names(base, len(parts))
