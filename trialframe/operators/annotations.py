@@ -56,6 +56,47 @@ def query_state_counts(queries: DataFrame, studies: DataFrame) -> DataFrame:
     )
 
 
+#: Upper bounds (days, inclusive) of the open-query age buckets; older queries fall in the last one.
+AGE_BUCKETS = ((7, "open_0_7_days"), (30, "open_8_30_days"), (90, "open_31_90_days"))
+OLDEST_BUCKET = "open_over_90_days"
+
+
+def open_query_aging(queries: DataFrame, subjects: DataFrame, as_of) -> DataFrame:
+    """Open data queries per study and site, counted by how many days they have been open.
+
+    A query is open when its deciding comment is not closed (see :func:`query_state`). Its age is
+    the number of calendar days from its creation to ``as_of``. The site is the site of the query's
+    subject; queries whose subject is not listed fall under a NULL site. Subjects are reduced to
+    one site per subject before the join, so repeated subject rows never multiply queries, and the
+    counts are aggregated partially in every task, so a site holding most queries is not gathered
+    whole in one task.
+    """
+    sites = subjects.groupBy("study_key", "subject_id").agg(F.min("site_id").alias("site_id"))
+    open_now = queries.where(query_state(F.col("query_comments")) == "open").select(
+        "study_key",
+        "subject_id",
+        "date_created",
+        F.datediff(F.lit(as_of).cast("date"), F.col("date_created").cast("date")).alias("_age"),
+    )
+    age = F.col("_age")
+    buckets, lower = [], None
+    for upper, name in AGE_BUCKETS:
+        inside = age <= upper if lower is None else (age > lower) & (age <= upper)
+        buckets.append(F.count_if(inside).alias(name))
+        lower = upper
+    return (
+        open_now.join(sites, ["study_key", "subject_id"], "left")
+        .groupBy("study_key", "site_id")
+        .agg(
+            F.count("*").alias("open_count"),
+            *buckets,
+            F.count_if(age > lower).alias(OLDEST_BUCKET),
+            F.min("date_created").alias("oldest_open_created"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
 def flatten_comments(queries: DataFrame) -> DataFrame:
     """One row per query and comment with its 0-based list position; no comments gives one row."""
     return queries.select(

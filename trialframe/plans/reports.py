@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialframe.operators import annotations, summaries
 from trialframe.plans.common import CURRENT_RECORDS_CTE, LATEST_FORMS_CTE, current, forms_latest, table
@@ -58,6 +59,39 @@ GROUP BY s.study_key
 """
 
 
+def open_query_aging(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Open data queries per study and site by days open, as of ``as_of`` (default: the latest
+    modification time in the query listing, one scalar aggregated by Spark)."""
+    queries = table(spark, data_dir, "queries", ["study_key", "subject_id", "date_created", "date_modified",
+                                                 "query_comments"])
+    if as_of is None:
+        as_of = queries.agg(F.max("date_modified")).first()[0]
+    subjects = table(spark, data_dir, "subjects", ["study_key", "subject_id", "site_id"])
+    return annotations.open_query_aging(queries, subjects, as_of)
+
+
+OPEN_QUERY_AGING_SQL = f"""
+WITH {_DECIDER},
+open_q AS (
+    SELECT q.study_key, q.subject_id, q.date_created,
+           date_diff('day', CAST(q.date_created AS DATE),
+                     (SELECT CAST(max(date_modified) AS DATE) FROM queries)) AS age
+    FROM queries q JOIN deciders d ON d.annotation_id = q.annotation_id
+    WHERE NOT coalesce(q.query_comments[d.pos + 1].closed, false)
+),
+subj AS (SELECT study_key, subject_id, min(site_id) AS site_id FROM subjects GROUP BY study_key, subject_id)
+SELECT o.study_key, s.site_id, count(*) AS open_count,
+       count(*) FILTER (WHERE age <= 7) AS open_0_7_days,
+       count(*) FILTER (WHERE age > 7 AND age <= 30) AS open_8_30_days,
+       count(*) FILTER (WHERE age > 30 AND age <= 90) AS open_31_90_days,
+       count(*) FILTER (WHERE age > 90) AS open_over_90_days,
+       min(o.date_created) AS oldest_open_created,
+       max(age) AS max_age_days
+FROM open_q o LEFT JOIN subj s ON s.study_key = o.study_key AND s.subject_id = o.subject_id
+GROUP BY o.study_key, s.site_id
+"""
+
+
 def form_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.form_load_summary(forms_latest(spark, data_dir, ["form_id", "study_key", "disabled"]))
 
