@@ -76,7 +76,7 @@ def open_query_aging(queries: DataFrame, subjects: DataFrame, as_of) -> DataFram
         "study_key",
         "subject_id",
         "date_created",
-        F.datediff(F.lit(as_of).cast("date"), F.col("date_created").cast("date")).alias("_age"),
+        F.datediff(F.lit(as_of).cast("timestamp_ntz").cast("date"), F.col("date_created").cast("date")).alias("_age"),
     )
     age = F.col("_age")
     buckets, lower = [], None

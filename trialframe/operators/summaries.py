@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialframe.operators.current import latest_by
+
 #: Job states after which the service does no more work on a batch (compared ignoring case).
 TERMINAL_STATES = ("COMPLETED", "FAILED", "CANCELLED")
 
@@ -126,3 +128,33 @@ def job_outcomes(observations: DataFrame, timeout_seconds: int = 300) -> DataFra
         "first_observed",
         "n_observations",
     )
+
+
+def visit_window_compliance(visits: DataFrame, as_of) -> DataFrame:
+    """Per study and interval: how the non-deleted visits sit against their visit windows.
+
+    Visits are first reduced to the latest row per ``visit_id``. A done visit (``visit_date`` set)
+    is ``in_window`` when it falls within ``start_date``..``end_date``, ``early`` before the window,
+    ``late`` after it, and ``no_window`` when the window is not known. A visit not done whose
+    ``due_date`` lies before ``as_of`` is ``overdue``. ``max_days_late`` is the largest number of
+    calendar days a late visit came after its window closed. The counts are aggregated partially
+    in every task, so an interval holding most visits is not gathered whole in one task.
+    """
+    current = latest_by(
+        visits, ["visit_id"], "date_modified",
+        ["study_key", "interval_name", "start_date", "end_date", "due_date", "visit_date", "deleted"],
+    ).where(~F.coalesce(F.col("deleted"), F.lit(False)))
+    done = F.col("visit_date").isNotNull()
+    windowed = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    early = done & windowed & (F.col("visit_date") < F.col("start_date"))
+    late = done & windowed & (F.col("visit_date") > F.col("end_date"))
+    return current.groupBy("study_key", "interval_name").agg(
+        F.count("*").alias("n_visits"),
+        F.count_if(done).alias("n_done"),
+        F.count_if(done & windowed & ~early & ~late).alias("n_in_window"),
+        F.count_if(early).alias("n_early"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(done & ~windowed).alias("n_no_window"),
+        F.count_if(~done & (F.col("due_date") < F.lit(as_of).cast("timestamp_ntz"))).alias("n_overdue"),
+        F.max(F.when(late, F.datediff(F.col("visit_date"), F.col("end_date")))).alias("max_days_late"),
+    )

@@ -65,7 +65,7 @@ def open_query_aging(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     queries = table(spark, data_dir, "queries", ["study_key", "subject_id", "date_created", "date_modified",
                                                  "query_comments"])
     if as_of is None:
-        as_of = queries.agg(F.max("date_modified")).first()[0]
+        as_of = queries.agg(F.max("date_modified").cast("string")).first()[0]
     subjects = table(spark, data_dir, "subjects", ["study_key", "subject_id", "site_id"])
     return annotations.open_query_aging(queries, subjects, as_of)
 
@@ -92,6 +92,39 @@ GROUP BY o.study_key, s.site_id
 """
 
 
+def visit_window_compliance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Visit-window compliance per study and interval, with overdue visits counted as of ``as_of``
+    (default: the latest modification time in the visit listing, one scalar aggregated by Spark)."""
+    visits = table(spark, data_dir, "visits", ["visit_id", "study_key", "interval_name", "start_date", "end_date",
+                                               "due_date", "visit_date", "deleted", "date_modified"])
+    if as_of is None:
+        as_of = visits.agg(F.max("date_modified").cast("string")).first()[0]
+    return summaries.visit_window_compliance(visits, as_of)
+
+
+VISIT_WINDOW_COMPLIANCE_SQL = """
+WITH v AS (
+    SELECT * FROM visits
+    QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY date_modified DESC) = 1
+),
+live AS (
+    SELECT *, visit_date IS NOT NULL AS done, start_date IS NOT NULL AND end_date IS NOT NULL AS windowed
+    FROM v WHERE NOT coalesce(deleted, false)
+)
+SELECT study_key, interval_name, count(*) AS n_visits,
+       count(*) FILTER (WHERE done) AS n_done,
+       count(*) FILTER (WHERE done AND windowed AND visit_date >= start_date AND visit_date <= end_date)
+           AS n_in_window,
+       count(*) FILTER (WHERE done AND windowed AND visit_date < start_date) AS n_early,
+       count(*) FILTER (WHERE done AND windowed AND visit_date > end_date) AS n_late,
+       count(*) FILTER (WHERE done AND NOT windowed) AS n_no_window,
+       count(*) FILTER (WHERE NOT done AND due_date < (SELECT max(date_modified) FROM visits)) AS n_overdue,
+       max(CASE WHEN done AND windowed AND visit_date > end_date
+                THEN date_diff('day', CAST(end_date AS DATE), CAST(visit_date AS DATE)) END) AS max_days_late
+FROM live GROUP BY study_key, interval_name
+"""
+
+
 def form_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.form_load_summary(forms_latest(spark, data_dir, ["form_id", "study_key", "disabled"]))
 
