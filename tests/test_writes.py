@@ -1,6 +1,7 @@
 """Write-request validation, payloads and delivery, checked against a plain-Python reading."""
 
 import json
+import os
 import re
 
 import pandas as pd
@@ -161,3 +162,28 @@ def test_delivery_skips_batches_with_receipts(spark, scratch_dir):
     second = deliver(spark, f"{scratch_dir}/outbox", f"{scratch_dir}/receipts", sent)
     assert sorted(r.batch_id for r in first.collect()) == ["b1", "b2"]
     assert second.count() == 2
+
+
+def test_bounded_outbox_parts_cover_the_batch_and_deliver_once(spark, sf_dir, scratch_dir):
+    from trialframe.operators.submissions import deliver, outbox
+
+    subs = spark.read.parquet(f"{sf_dir}/submissions.parquet")
+    batches = subs.select("batch_id").distinct()
+    whole = {r.batch_id: r for r in outbox(subs, batches).collect()}
+    parts = outbox(subs, batches, max_rows=3).collect()
+    assert max(r.n_records for r in parts) <= 3
+    joined = {}
+    for r in sorted(parts, key=lambda r: (r.batch_id, r.part)):
+        joined.setdefault(r.batch_id, []).extend(json.loads(r.body))
+    assert set(joined) == set(whole)
+    for batch_id, rows in joined.items():
+        assert rows == json.loads(whole[batch_id].body)
+        assert sum(r.n_records for r in parts if r.batch_id == batch_id) == whole[batch_id].n_records
+
+    spark.createDataFrame(parts).write.parquet(f"{scratch_dir}/outbox")
+    sent = writes.file_sender(f"{scratch_dir}/sent")
+    first = deliver(spark, f"{scratch_dir}/outbox", f"{scratch_dir}/receipts", sent)
+    assert first.count() == len(parts)
+    again = deliver(spark, f"{scratch_dir}/outbox", f"{scratch_dir}/receipts", sent)
+    assert again.count() == len(parts)
+    assert len(os.listdir(f"{scratch_dir}/sent")) == len(parts)

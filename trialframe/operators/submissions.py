@@ -51,14 +51,22 @@ def build_submissions(submissions: DataFrame) -> DataFrame:
     return submissions.select("submission_id", "batch_id", "row_index", payload_json().alias("payload"))
 
 
-def outbox(submissions: DataFrame, clean_batches: DataFrame) -> DataFrame:
-    """One row per accepted batch: its payloads as one JSON array in ``row_index`` order.
-
-    A batch is one request to the service, so its rows are gathered together; batches are small by
-    construction of the write API.
+def outbox(submissions: DataFrame, clean_batches: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """One row per accepted batch part: its payloads as one JSON array in ``row_index`` order.
+
+    By default a batch is one part (``part`` 0), since a batch is one request to the service and
+    batches are small by construction of the write API. With ``max_rows`` a batch is split by
+    ``row_index`` into parts of at most ``max_rows`` rows with deterministic part numbers, so no
+    task ever gathers more than ``max_rows`` payloads however large a batch grows. ``n_records``
+    and ``email_notify`` (the first non-null one by ``row_index``) are per part.
     """
+    if max_rows is not None and max_rows < 1:
+        raise ValueError("max_rows must be at least 1")
+    part = (
+        F.floor(F.col("row_index") / F.lit(max_rows)).cast("int") if max_rows is not None else F.lit(0)
+    ).alias("part")
     rows = submissions.join(clean_batches.select("batch_id").distinct(), "batch_id", "left_semi")
-    grouped = rows.groupBy("study_key", "batch_id").agg(
+    grouped = rows.groupBy("study_key", "batch_id", part).agg(
         F.count("*").alias("n_records"),
         F.array_sort(F.collect_list(F.struct("row_index", payload_json().alias("p")))).alias("_rows"),
         F.min(F.when(F.col("email_notify").isNotNull(), F.struct("row_index", "email_notify"))).alias("_email"),
@@ -66,13 +74,14 @@ def outbox(submissions: DataFrame, clean_batches: DataFrame) -> DataFrame:
     return grouped.select(
         "study_key",
         "batch_id",
+        "part",
         "n_records",
         F.concat(F.lit("["), F.array_join(F.transform("_rows", lambda r: r["p"]), ","), F.lit("]")).alias("body"),
         F.col("_email.email_notify").alias("email_notify"),
     )
 
 
-RECEIPT_SCHEMA = "study_key string, batch_id string, receipt string, delivered_at timestamp"
+RECEIPT_SCHEMA = "study_key string, batch_id string, part int, receipt string, delivered_at timestamp"
 
 
 def deliver(
@@ -81,7 +90,7 @@ def deliver(
     receipts_path: str,
     send: Callable[[dict], str],
 ) -> DataFrame:
-    """Deliver every outbox batch without a receipt through ``send`` and append the receipts.
+    """Deliver every outbox batch part without a receipt through ``send`` and append the receipts.
 
     ``send`` takes one outbox row as a dict and returns a receipt text (a job id, say). It runs in
     the executors, one call per batch; it should be idempotent per ``batch_id`` because a lost task
@@ -92,9 +101,11 @@ def deliver(
     import pandas as pd
 
     box = spark.read.parquet(outbox_path)
+    if "part" not in box.columns:
+        box = box.withColumn("part", F.lit(0))
     done = read_if_exists(spark, receipts_path)
     if done is not None:
-        box = box.join(done.select("batch_id"), "batch_id", "left_anti")
+        box = box.join(done.select("batch_id", "part"), ["batch_id", "part"], "left_anti")
 
     def run(batches):
         for pdf in batches:
@@ -104,11 +115,12 @@ def deliver(
                     {
                         "study_key": row["study_key"],
                         "batch_id": row["batch_id"],
+                        "part": int(row["part"]),
                         "receipt": send(row),
                         "delivered_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                     }
                 )
-            yield pd.DataFrame(out, columns=["study_key", "batch_id", "receipt", "delivered_at"])
+            yield pd.DataFrame(out, columns=["study_key", "batch_id", "part", "receipt", "delivered_at"])
 
     receipts = box.mapInPandas(run, RECEIPT_SCHEMA)
     receipts.write.mode("append").parquet(receipts_path)

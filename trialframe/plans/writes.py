@@ -83,7 +83,7 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_sender(folder: str):
-    """A delivery function that stores each batch body as ``<folder>/<batch_id>.json``.
+    """A delivery function that stores each batch part's body in ``<folder>``, one file per part.
 
     It stands in for the service in local runs: the write is idempotent per batch, and the receipt
     is derived from the body, so a retried task delivers the same thing again harmlessly. The
@@ -93,7 +93,9 @@ def file_sender(folder: str):
 
     def send(row: dict) -> str:
         os.makedirs(local, exist_ok=True)
-        safe = hashlib.sha1(row["batch_id"].encode("utf-8")).hexdigest()
+        part = int(row.get("part") or 0)
+        name = row["batch_id"] if part == 0 else f"{row['batch_id']}#{part}"
+        safe = hashlib.sha1(name.encode("utf-8")).hexdigest()
         with open(os.path.join(local, f"{safe}.json"), "w", encoding="utf-8") as out:
             out.write(row["body"])
         return "job-" + hashlib.sha1(row["body"].encode("utf-8")).hexdigest()[:16]
