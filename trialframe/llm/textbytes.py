@@ -27,8 +27,9 @@ def byte_table(word_bytes: bytes | range | list[int], fold_case: bool = True) ->
     return table
 
 
-#: Words are everything between ASCII white space, letters lower-cased.
-SPACED_WORDS = byte_table([b for b in range(1, 256) if b != 32 and not 9 <= b <= 13])
+_DARK = [b for b in range(1, 256) if b != 32 and not 9 <= b <= 13]
+#: Words are everything between ASCII white space, letters lower-cased or as they are.
+SPACED_WORDS, CASED_WORDS = byte_table(_DARK), byte_table(_DARK, fold_case=False)
 #: Words are runs of ASCII letters and digits and of non-ASCII characters, letters lower-cased.
 ALNUM_WORDS = byte_table([b for b in range(256) if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128])
 
