@@ -225,3 +225,29 @@ def test_filter_payload_reads_requested_types(spark):
     assert sorted(r.record_id for r in flags.collect()) == [1, 2]
     wide = filter_payload(records, {"sysbp": (">", 150.1)}, {"sysbp": "double"})
     assert sorted(r.record_id for r in wide.collect()) == [3, 4]
+
+
+def test_strict_json_and_exact_values(spark):
+    """Texts that a lenient or re-rendering reader gets wrong (made up for the test)."""
+    expected = {
+        '{"l":[{"x":1}],"k":5}': ("object", [("l", '[{"x":1}]'), ("k", "5")]),
+        '{"a":{"x":1,"x":2.50},"b":5}': ("object", [("a", '{"x":2.50}'), ("b", "5")]),
+        "{'a':1}": ("malformed", []),
+        '{"a":1} garbage': ("malformed", []),
+        '{"a":1}}': ("malformed", []),
+        '{"a":NaN}': ("malformed", []),
+        '{"a":"\\ud800"}': ("object", [("a", "?")]),
+        "[1, 2]": ("other", []),
+    }
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    for r in df.select("t", payload_state("t").alias("state"), payload_entries(df.t).alias("e")).collect():
+        assert (r.state, [(e.key, e.value) for e in r.e]) == expected[r.t], r.t
+
+
+def test_integral_numbers_keep_every_digit(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["9007199254740993", "150.0", "1e3", "1.5", "1e30", "-7"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(integral_number(df.t, F.lit("number"))).collect()]
+    assert got == [9007199254740993, 150, 1000, None, None, -7]

@@ -15,7 +15,7 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_row_level_operators_neither_shuffle_nor_run_python(spark, sf_dir):
+def test_row_level_operators_do_not_shuffle_and_parse_each_payload_once(spark, sf_dir):
     records = spark.read.parquet(f"{sf_dir}/records.parquet")
     queries = spark.read.parquet(f"{sf_dir}/queries.parquet")
     items = spark.read.parquet(f"{sf_dir}/visits.parquet").select(
@@ -27,9 +27,11 @@ def test_row_level_operators_neither_shuffle_nor_run_python(spark, sf_dir):
         executed(open_queries(queries)),
         executed(normalize_entity(items, VISIT_FIELDS)[0]),
     ]
-    for plan in plans:
+    for plan, parses in zip(plans, (1, 1, 0, 1)):
         assert "Exchange" not in plan
-        assert not any(node in plan for node in PYTHON_NODES)
+        used = [line for line in plan.splitlines() if any(node in line for node in PYTHON_NODES)]
+        assert len(used) == parses, used
+        assert all("ArrowEvalPython" in line and line.count("parse_payloads(") == 1 for line in used), used
 
 
 def test_current_state_is_one_partial_aggregation(spark, sf_dir):
@@ -56,3 +58,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         assert results[0] == results[2] and results[1] == results[3]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_study_filter_reaches_the_record_scan(spark, sf_dir):
+    from trialframe.plans.exports import study_wide_table
+
+    plan = study_wide_table(spark, sf_dir, "ONC-3017", ["VS"])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(study_key,ONC-3017)" in plan
+
+
+def test_all_forms_keep_names_that_differ_in_case(spark, sf_dir):
+    from trialframe.plans.exports import study_wide_table
+
+    columns = study_wide_table(spark, sf_dir, "ONC-3017").columns
+    assert len({c.lower() for c in columns}) == len(columns)
+    assert {"age", "age_2"} <= {c.lower() for c in columns}

@@ -3,61 +3,109 @@
 Payloads are loosely typed JSON objects mapping variable names to values. The expressions here keep
 what the text says exactly: key order, the last value of a key written twice (at the position of its
 first occurrence), each value's JSON kind, and number literals as written (``1.0`` stays ``1.0``,
-``1e3`` stays ``1e3``).
+``1e3`` stays ``1e3``), inside nested values too.
 
-Spark's JSON reader supplies the structure: ``from_json`` into ``map<string,string>`` keeps every
-member in order (duplicates included) with string contents, ``true``/``false`` and compact JSON for
-nested values; into ``map<string,variant>`` it gives each value's kind. Number literals are recovered
-from the raw text with a tokenizing regular expression that consumes whole string tokens, so text
-inside strings is never taken for a number.
+Spark's JSON functions render numbers anew, accept text that isn't JSON and give up on repeated nested
+keys, so each text is parsed once by a strict parser over Arrow batches. State and entries of one text
+come from the same call.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One match per JSON string token; group 1 holds a number literal when the string is a member
-# name directly followed by a numeric value. Possessive quantifiers keep the matcher from
-# recursing per character on long text.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NUMBER_MEMBER = _STRING + r'\s*+:\s*+(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)(?=\s*+[,}])|' + _STRING
-
 #: JSON kinds reported for payload values.
 KINDS = ("string", "number", "boolean", "null", "object", "array")
 
 ENTRY_TYPE = "array<struct<key:string,position:int,value:string,kind:string>>"
+_PARSED_TYPE = f"struct<state:string,entries:{ENTRY_TYPE}>"
 
 
-def _member_numbers(text: Column) -> Column:
-    """Number literals of ``"name": number`` members, in document order, nested ones included."""
-    return F.filter(F.regexp_extract_all(text, F.lit(_NUMBER_MEMBER), 1), lambda s: s != "")
+class _Number(str):
+    """A number literal as written."""
 
 
-def _kind(value: Column) -> Column:
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(schema == "VOID", "null")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "STRING", "string")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+class _Members(dict):
+    """An object; a repeated key has its last value at its first position."""
 
 
-def payload_is_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object (repeated keys allowed)."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+_decode = json.JSONDecoder(object_pairs_hook=_Members, parse_int=_Number, parse_float=_Number, parse_constant=_refuse).decode
+
+
+def _text_and_kind(value) -> tuple[str | None, str]:
+    if isinstance(value, _Number):
+        return str(value), "number"
+    if isinstance(value, str):
+        return value, "string"
+    if value is None:
+        return None, "null"
+    if isinstance(value, bool):
+        return ("true" if value else "false"), "boolean"
+    return _compact(value), ("object" if isinstance(value, _Members) else "array")
+
+
+def _compact(value) -> str:
+    text, kind = (None, "") if isinstance(value, dict | list) else _text_and_kind(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return "null" if text is None else json.dumps(text, ensure_ascii=False) if kind == "string" else text
+
+
+def _strings(values: list) -> pa.Array:
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:  # half of a surrogate pair, which JSON can escape and UTF-8 can't hold
+        return pa.array([v and v.encode("utf-8", "replace").decode() for v in values], pa.string())
+
+
+def _parse_payloads(texts: pa.Array) -> pa.Array:
+    states, offsets, keys, positions, values, kinds = [], [0], [], [], [], []
+    for text in texts.to_pylist():
+        try:
+            value = None if text is None else _decode(text)
+            state = "malformed" if text is None else "object" if isinstance(value, _Members) else "other"
+            found = [_text_and_kind(v) for v in value.values()] if state == "object" else []
+        except (ValueError, RecursionError):
+            state, found = "malformed", []
+        states.append(state)
+        if found:
+            keys += value
+            positions += range(len(found))
+            values += [v for v, _ in found]
+            kinds += [k for _, k in found]
+        offsets.append(len(keys))
+    members = pa.StructArray.from_arrays(
+        [_strings(keys), pa.array(positions, pa.int32()), _strings(values), pa.array(kinds, pa.string())],
+        ["key", "position", "value", "kind"])
+    return pa.StructArray.from_arrays(
+        [pa.array(states, pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), members)], ["state", "entries"])
+
+
+def _parsed(text: Column) -> Column:
+    def parse_payloads(texts: pa.Array) -> pa.Array:
+        return _parse_payloads(texts)
+
+    return F.arrow_udf(parse_payloads, _PARSED_TYPE)(text)
 
 
 def payload_state(text: Column) -> Column:
-    """``'object'``, ``'other'`` (valid JSON that is not an object) or ``'malformed'``."""
-    return (
-        F.when(payload_is_object(text), "object")
-        .when(F.try_parse_json(text).isNotNull(), "other")
-        .otherwise("malformed")
-    )
+    """``'object'``, ``'other'`` (valid JSON that is not an object) or ``'malformed'`` (NULL text too)."""
+    return _parsed(text)["state"]
+
+
+def payload_is_object(text: Column) -> Column:
+    """True when ``text`` is a JSON object (repeated keys allowed)."""
+    return payload_state(text) == "object"
 
 
 def payload_entries(text: Column) -> Column:
@@ -68,55 +116,8 @@ def payload_entries(text: Column) -> Column:
     number literal as written, ``true``/``false``, compact JSON for objects and lists, NULL for
     JSON null) and ``kind`` one of :data:`KINDS`. Text that is not a JSON object gives an empty
     array.
-
-    Every costly input (the two parses and the literal scan) is an argument of a higher-order
-    function, so it is computed once per row; the lambdas only touch their own variables.
     """
-    as_text = F.from_json(text, "map<string,string>")
-    kinds = F.transform(F.map_values(F.from_json(text, "map<string,variant>")), _kind)
-    members = F.arrays_zip(F.map_entries(as_text).alias("m"), kinds.alias("kind"))
-
-    def take_literal(acc: Column, x: Column) -> Column:
-        kind = x["kind"]
-        used = (
-            F.when(kind == "number", F.lit(1))
-            .when(kind == "object", F.size(_member_numbers(x["m"]["value"])))
-            .otherwise(F.lit(0))
-        )
-        value = F.when(kind == "number", F.get(acc["rest"], 0)).otherwise(x["m"]["value"])
-        entry = F.struct(x["m"]["key"].alias("key"), value.alias("value"), kind.alias("kind"))
-        return F.struct(
-            F.slice(acc["rest"], used + 1, F.size(acc["rest"])).alias("rest"),
-            F.concat(acc["out"], F.array(entry)).alias("out"),
-        )
-
-    resolved_type = "array<struct<key:string,value:string,kind:string>>"
-    resolved = F.aggregate(
-        members,
-        F.struct(_member_numbers(text).alias("rest"), F.array().cast(resolved_type).alias("out")),
-        take_literal,
-        lambda acc: acc["out"],
-    )
-
-    def keep_last(acc: Column, m: Column) -> Column:
-        seen = F.exists(acc, lambda e: e["key"] == m["key"])
-        replaced = F.transform(
-            acc,
-            lambda e: F.when(
-                e["key"] == m["key"],
-                F.struct(e["key"].alias("key"), e["position"].alias("position"), m["value"].alias("value"),
-                         m["kind"].alias("kind")),
-            ).otherwise(e),
-        )
-        appended = F.concat(
-            acc,
-            F.array(F.struct(m["key"].alias("key"), F.size(acc).alias("position"), m["value"].alias("value"),
-                             m["kind"].alias("kind"))),
-        )
-        return F.when(seen, replaced).otherwise(appended)
-
-    entries = F.aggregate(resolved, F.array().cast(ENTRY_TYPE), keep_last)
-    return F.coalesce(entries, F.array().cast(ENTRY_TYPE))
+    return _parsed(text)["entries"]
 
 
 def entries_to_map(entries: Column) -> Column:
@@ -136,5 +137,5 @@ def is_json_integer(value: Column, kind: Column) -> Column:
 
 def integral_number(value: Column, kind: Column) -> Column:
     """The value of a JSON number with an integral value (``150`` or ``150.0``) as bigint, else NULL."""
-    as_double = F.when(kind == "number", value.try_cast("double"))
-    return F.when(as_double == F.floor(as_double), as_double.cast("bigint"))
+    exact = F.when(kind == "number", value.try_cast("decimal(38,15)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))

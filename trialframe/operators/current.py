@@ -38,11 +38,16 @@ def latest_by(
 
 
 def current_records(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per ``record_id`` the row with the latest ``date_modified``; deleted records are kept."""
+    """Per ``record_id`` the row with the latest ``date_modified``; deleted records are kept.
+
+    Record ids are never reused by another study, so the study belongs to the key, and a later filter
+    on it reaches the scan.
+    """
     cols = list(columns) if columns is not None else list(records.columns)
     if RECORD_KEY not in cols:
         cols = [RECORD_KEY] + cols
-    out = latest_by(records, [RECORD_KEY], RECORD_VERSION, cols)
+    keys = [RECORD_KEY, "study_key"] if "study_key" in records.columns else [RECORD_KEY]
+    out = latest_by(records, keys, RECORD_VERSION, cols)
     return out.select(*cols)
 
 

@@ -35,9 +35,7 @@ _ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\
 def iso_to_utc(text: Column) -> Column:
     """UTC ``timestamp_ntz`` from ISO text; NULL when the text is not of that shape."""
     ok = text.rlike(_ISO)
-    local = F.to_timestamp_ntz(
-        F.concat(F.regexp_extract(text, _ISO, 1), F.lit(" "), F.regexp_extract(text, _ISO, 2))
-    )
+    local = F.concat(F.regexp_extract(text, _ISO, 1), F.lit(" "), F.regexp_extract(text, _ISO, 2)).try_cast("timestamp_ntz")
     zone = F.regexp_extract(text, _ISO, 3)
     minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
@@ -64,7 +62,7 @@ def coerce(entry: Column, dtype: str, as_of: Column, missing_date: str | None =
         text = F.when(kind == "boolean", F.when(value == "true", "True").otherwise("False")).otherwise(value)
         return F.coalesce(text, F.lit("")), no_reason
     if dtype == "bigint":
-        number = F.when(kind == "number", value.try_cast("double").cast("bigint"))
+        number = F.when(kind == "number", value.try_cast("decimal(38,10)").try_cast("bigint"))
         string = F.when(kind == "string", F.trim(value)).alias("s")
         from_string = F.when(string.rlike(r"^[+-]?[0-9]+$"), string.try_cast("bigint"))
         boolean = F.when(kind == "boolean", F.when(value == "true", 1).otherwise(0))

@@ -131,12 +131,9 @@ def status_as_control(status: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def day_status(control: DataFrame, load_date: dt.date | str) -> DataFrame:
-    """Latest control row per form for the day (by ``last_extracted``, status rows winning)."""
+    """Status of each form on the day: its latest control row by ``last_extracted``, rows without a time first."""
     day = control.where(F.col("load_date") == _day(load_date))
-    order = F.struct(
-        F.coalesce(F.col("extraction_status") == SUCCESS, F.lit(False)),
-        F.col("last_extracted"),
-    )
+    order = F.struct(F.col("last_extracted"), F.coalesce(F.col("extraction_status") == SUCCESS, F.lit(False)))
     latest = day.groupBy("study_key", "form_id").agg(
         F.max_by(F.struct("extraction_status", "record_count", "last_extracted", "error_message"), order).alias("_s")
     )

@@ -18,7 +18,7 @@ from trialframe.sinks.files import read_if_exists
 def _member(name: str, value: Column) -> Column:
     """``"name":<json value>`` text, NULL when the value is NULL."""
     encoded = F.to_json(F.struct(value.alias(name)))
-    return F.when(value.isNotNull(), F.regexp_extract(encoded, r"^\{(.*)\}$", 1))
+    return F.when(value.isNotNull(), F.substr(encoded, F.lit(2), F.length(encoded) - 2))
 
 
 def payload_json() -> Column:

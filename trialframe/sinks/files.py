@@ -19,7 +19,9 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     """The table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
