@@ -13,6 +13,7 @@ come from the same call.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -68,7 +69,7 @@ def _strings(values: list) -> pa.Array:
         return pa.array([v and v.encode("utf-8", "replace").decode() for v in values], pa.string())
 
 
-def _parse_payloads(texts: pa.Array) -> pa.Array:
+def parse_payloads(texts: pa.Array) -> pa.Array:
     states, offsets, keys, positions, values, kinds = [], [0], [], [], [], []
     for text in texts.to_pylist():
         try:
@@ -91,11 +92,20 @@ def _parse_payloads(texts: pa.Array) -> pa.Array:
         [pa.array(states, pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), members)], ["state", "entries"])
 
 
+@lru_cache
+def _parser():
+    """One function object for all calls, so that Spark parses a text once for everything read from it."""
+    return F.arrow_udf(parse_payloads, _PARSED_TYPE)
+
+
 def _parsed(text: Column) -> Column:
-    def parse_payloads(texts: pa.Array) -> pa.Array:
-        return _parse_payloads(texts)
+    return _parser()(text)
+
 
-    return F.arrow_udf(parse_payloads, _PARSED_TYPE)(text)
+def parsed_payload(text: Column) -> Column:
+    """``struct(state, entries)`` of a text, for a column of its own: filters on what is derived from
+    it are not moved below it, which would parse the text again."""
+    return F.arrow_udf(parse_payloads, _PARSED_TYPE).asNondeterministic()(text)
 
 
 def payload_state(text: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions.names import camel
-from trialframe.functions.payload import payload_entries
+from trialframe.functions.payload import parsed_payload
 from trialframe.functions.timestamps import MISSING_DATE
 
 TRUE_TEXTS = ("true", "1", "yes", "y", "t")
@@ -112,9 +112,8 @@ def normalize_entity(
     names input columns carried along (page and position, say).
     """
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    staged = items.select(*keep, F.col(text).alias("_item"), payload_entries(F.col(text)).alias("_e"),
-                          F.from_json(F.col(text), "map<string,string>").isNotNull().alias("_object"))
-    staged = staged.select(*keep, "_item", "_object", *[_field(F.col("_e"), name).alias(f"_f_{name}") for name, _ in fields])
+    staged = items.select(*keep, F.col(text).alias("_item"), parsed_payload(F.col(text)).alias("_p"))
+    staged = staged.select(*keep, "_item", (F.col("_p.state") == "object").alias("_object"), *[_field(F.col("_p.entries"), name).alias(f"_f_{name}") for name, _ in fields])
     values, reasons = [], []
     for name, dtype in fields:
         v, r = coerce(F.col(f"_f_{name}"), dtype, as_of_ts, None if missing_date_as_null else MISSING_DATE)
