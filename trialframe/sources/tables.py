@@ -12,21 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.session import table_path
 
-ENTITIES = (
-    "sites",
-    "forms",
-    "variables",
-    "intervals",
-    "users",
-    "load_control",
-    "subjects",
-    "visits",
-    "records",
-    "record_revisions",
-    "queries",
-    "submissions",
-)
-
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
@@ -36,16 +21,3 @@ def read_table(
     if columns is not None:
         df = df.select(*columns)
     return df
-
-
-class Tables:
-    """Lazy access to the landed tables of one data folder: ``Tables(spark, d).records``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
