@@ -54,7 +54,7 @@ def row_stretches(starts: np.ndarray, limit: int = STRETCH_BYTES) -> Iterator[tu
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -93,7 +93,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tupl
         closes[:-1] &= ~inside[1:]
         closes[rows - 1] = inside[rows - 1]
         first, last = np.flatnonzero(opens), np.flatnonzero(closes)
-        power, inverse = _powers(1 << max(20, (len(part) - 1).bit_length()))
+        power, inverse = powers(1 << max(20, (len(part) - 1).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * power[: len(part)], out=sums[1:])
         hashes.append(mix((sums[last + 1] - sums[first]) * inverse[first]))
