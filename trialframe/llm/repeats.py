@@ -184,8 +184,9 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """Runs of window starts (``key``, ``start``, ``size``) whose strings also start elsewhere."""
     pieces = texts.select("key", "text").mapInArrow(partial(_piece_batches, length=length), _PIECE)
-    grams = pieces.groupBy("gram").agg(
-        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).filter("n > 1").drop("n")
+    # Stored before it is joined, so that Spark can split the partition of a gram that very many texts hold.
+    grams = stored(pieces.groupBy("gram").agg(
+        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).filter("n > 1").drop("n"), "repeats_grams")
     shared = stored(pieces.join(grams, "gram"), "repeats_shared")
     mixed = shared.filter("mixed")
     contents = stored(mixed.groupBy("gram", "content").agg(
@@ -201,7 +202,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         "gram").mapInArrow(partial(_merge_batches, length=length), "key binary, start long, size int")
     windows = cut.filter("crowded").select("key", "start", "bytes").mapInArrow(
         partial(_window_batches, length=length), "key binary, start long, name binary")
-    again = windows.groupBy("name").count().filter("count > 1").select("name")
+    again = stored(windows.groupBy("name").count().filter("count > 1").select("name"), "repeats_windows")
     single = windows.join(again, "name", "left_semi").select("key", "start", F.lit(1).alias("size"))
     runs = [d.select("key", "start", "size") for d in (shared.filter("not mixed"), copied, merged, single)]
     return runs[0].unionAll(runs[1]).unionAll(runs[2]).unionAll(runs[3])
