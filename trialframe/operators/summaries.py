@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,33 +96,36 @@ def preview_records(current: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def job_outcomes(observations: DataFrame, timeout_seconds: int = 300) -> DataFrame:
+def job_outcomes(
+    observations: DataFrame, timeout_seconds: int = 300, keys: Sequence[str] = ("batch_id",)
+) -> DataFrame:
     """Final state per batch from job status observations ``(batch_id, state, observed_at)``.
 
     The first terminal observation decides, unless a non-terminal one at or after ``timeout``
     seconds from the first observation comes earlier: then the batch timed out. Without either
     the batch is still running. ``succeeded`` is true only for ``COMPLETED``.
     """
+    keys = list(keys)
     terminal = F.upper(F.col("state")).isin(*TERMINAL_STATES)
     # Two aggregations joined on the batch: a batch with very many observations is reduced
     # map-side instead of being gathered in one window partition.
-    starts = observations.groupBy("batch_id").agg(
+    starts = observations.groupBy(*keys).agg(
         F.min("observed_at").alias("first_observed"),
         F.min(F.when(terminal, F.struct("observed_at", "state"))).alias("_term"),
         F.count("*").alias("n_observations"),
     )
     deadline = F.col("first_observed") + F.make_dt_interval(secs=F.lit(timeout_seconds))
     late = (
-        observations.join(starts.select("batch_id", "first_observed"), "batch_id")
+        observations.join(starts.select(*keys, "first_observed"), keys)
         .where(~terminal & (F.col("observed_at") >= deadline))
-        .groupBy("batch_id")
+        .groupBy(*keys)
         .agg(F.min("observed_at").alias("_late"))
     )
-    agg = starts.join(late, "batch_id", "left")
+    agg = starts.join(late, keys, "left")
     timed_out = F.col("_late").isNotNull() & (F.col("_term").isNull() | (F.col("_late") < F.col("_term.observed_at")))
     state = F.when(timed_out, "TIMED_OUT").when(F.col("_term").isNotNull(), F.upper("_term.state")).otherwise("RUNNING")
     return agg.select(
-        "batch_id",
+        *keys,
         state.alias("final_state"),
         F.when(timed_out, F.col("_late")).otherwise(F.col("_term.observed_at")).alias("decided_at"),
         timed_out.alias("timed_out"),

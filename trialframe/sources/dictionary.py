@@ -71,3 +71,25 @@ def dictionary_table(entries: DataFrame, table_name: str) -> DataFrame:
     return rows.select(
         "archive", "row_index", *[F.coalesce(F.col("fields").getItem(n), F.lit("")).alias(n) for n in names]
     )
+
+
+def _file_rows(batches):
+    for pdf in batches:
+        rows = []
+        for study, version, name, text in zip(pdf["study_key"], pdf["version"], pdf["file_name"], pdf["content"]):
+            for i, fields in enumerate(csv.DictReader(io.StringIO((text or "").removeprefix("\ufeff"), newline=""))):
+                rows.append((study, version, name.removesuffix(".csv"), i, {k: v or "" for k, v in fields.items() if k is not None}))
+        yield pd.DataFrame(rows, columns=["study_key", "version", "table_name", "row_index", "fields"])
+
+
+def dictionary_rows(files: DataFrame) -> DataFrame:
+    """Rows of all four tables from landed dictionary files (study_key, version, file_name, content)."""
+    known = files.where(F.col("file_name").isin(*[f"{name}.csv" for name in DICTIONARY_TABLES]))
+    return known.select("study_key", "version", "file_name", "content").mapInPandas(
+        _file_rows, "study_key string, version bigint, table_name string, row_index bigint, fields map<string,string>")
+
+
+def dictionary_versions(files: DataFrame) -> DataFrame:
+    """Every study's dictionary versions with the tables that they lack."""
+    names = F.array(*[F.lit(f"{name}.csv") for name in DICTIONARY_TABLES])
+    return files.groupBy("study_key", "version").agg(F.array_except(names, F.collect_set("file_name")).alias("missing_files"))
