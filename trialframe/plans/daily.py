@@ -84,8 +84,17 @@ def write_staging(staged: DataFrame, path: str) -> None:
     )
 
 
+def with_form_rows(staged: DataFrame, forms: DataFrame, load_date: str) -> DataFrame:
+    """Add a row without a record for every extracted form, so that a form left without records also has
+    its partition replaced when a day is run again."""
+    empty = forms.select("study_key", "form_id", "form_key", F.lit(load_date).cast("date").alias("load_date"))
+    return staged.unionByName(empty, allowMissingColumns=True)
+
+
 def read_staging(spark: SparkSession, path: str, load_date: str) -> DataFrame:
-    back = spark.read.parquet(path).where(F.col("load_date") == F.lit(load_date).cast("date"))
+    """The day's staged records; rows that only mark a form as extracted are left out."""
+    back = spark.read.parquet(path).where(
+        (F.col("load_date") == F.lit(load_date).cast("date")) & F.col("record_id").isNotNull())
     return back.select(
         F.col("load_date").cast("date").alias("load_date"), "study_key",
         F.col("form_id").cast("bigint").alias("form_id"), "form_key", "record_id", "record_data", "record_count",
@@ -138,7 +147,7 @@ def run_extraction_day(
     status = None
     if not batches.isEmpty():
         staged = loads.stage_records(batches, records, load_date, extracted_at)
-        write_staging(staged.select(*STAGING_COLUMNS), staging_path)
+        write_staging(with_form_rows(staged.select(*STAGING_COLUMNS), batches, load_date), staging_path)
         counts = (
             read_staging(spark, staging_path, load_date)
             .join(batches.select("study_key", "form_id"), ["study_key", "form_id"], "left_semi")
