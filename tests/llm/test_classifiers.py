@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trialframe.llm import quality, toxicity
 from trialframe.llm.ngrams import Features
 from trialframe.llm.textbytes import CASED_WORDS, text_buffers, word_hashes
-from trialframe.llm.training import held_out, scored
+from trialframe.llm.training import held_out, sampled_ids, scored
 
 
 def test_equal_words_and_only_they_share_a_hash():
@@ -70,3 +70,20 @@ def test_toxicity_is_learnt_without_clean_labels(spark):
     assert len(every) == docs.count() and every.score.between(0, 1).all()
     nothing = scored(docs, toxicity.toxicity_model(docs, toxic.limit(0), prior=0.0), "doc_id", "text").toPandas()
     assert (nothing.score < 0.01).all()
+
+
+def test_ngrams_are_counted_over_all_documents(spark):
+    ids = spark.range(600).withColumnRenamed("id", "doc_id")
+    sample = {r.doc_id for r in sampled_ids(ids, "doc_id", 20).collect()}
+    texts = [(i, ("plain words " if i in sample or i % 2 else "sailing regatta ") + f"number {i}") for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    trainable = {r.doc_id for r in ids.filter(~held_out(F.col("doc_id"))).collect()}
+    total, counts = toxicity.document_counts(docs.filter(F.col("doc_id").isin(trainable)))
+    expected = np.zeros_like(counts)
+    for buckets, _ in toxicity.FEATURES.vectors(pa.array([text for i, text in texts if i in trainable])):
+        expected[buckets] += 1
+    assert total == len(trainable) and (counts == expected).all()
+    toxic = docs.filter(~F.col("doc_id").isin(sample) & (F.col("doc_id") < 200)).select("doc_id")
+    weights = toxicity.toxicity_model(docs, toxic, prior=0.1, max_unlabelled=20).keywords["model"].value
+    topic, _ = next(toxicity.FEATURES.vectors(pa.array(["sailing regatta"])))
+    assert weights[topic].max() == 0  # common, though the sample has none

@@ -1,18 +1,19 @@
 """A toxicity classifier from confirmed toxic examples and unlabelled text.
 
 Nobody has to label clean text: a sample of all documents stands for the mixture, of which a share (the
-class prior) is toxic. The examples tell how much more often a document has each n-gram when it is toxic;
-each text's own evidence comes from the other parts of the sample. A logistic classifier of that evidence
+class prior) is toxic. The examples tell how much more often a document has each n-gram when it is toxic than
+among all documents, where n-grams are counted without sampling; each text's own evidence comes from other texts. A logistic classifier of that evidence
 is trained by the non-negative positive-unlabelled risk: the toxic part's share is taken out of the unlabelled loss, and whenever that
 leaves a negative loss, which only overfitting can, the step goes back.
 
-Training reads at most ``max_toxic`` toxic and ``max_unlabelled`` other texts, none from the held-out
-fold. Null and empty texts carry no evidence. With fewer than four toxic examples every score is 0. Repeated rows are
+The classifier is fitted to at most ``max_toxic`` toxic and ``max_unlabelled`` other texts. These and the counted
+documents are outside the held-out fold. Null and empty texts carry no evidence. With fewer than four toxic examples every score is 0. Repeated rows are
 scored alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.llm.ngrams import Features
+from trialframe.llm.textbytes import text_buffers
 from trialframe.llm.training import fit, held_out, sampled_ids, scored, sigmoid
 from trialframe.session import table_path
 
@@ -31,17 +33,56 @@ THRESHOLD = 0.5
 LEAST_RATIO, SMOOTHING = 0.7, 2
 #: Parts of the sample for estimating evidence on other texts than those it is applied to.
 PARTS = 4
-
-
-def _document_share(vectors: list) -> np.ndarray:
-    """By bucket, the share of documents that have it."""
-    return np.bincount(np.concatenate([b for b, _ in vectors]), minlength=1 << FEATURES.bits) / len(vectors)
-
-
-def _evidence(toxic: list, other: list) -> np.ndarray:
-    """By bucket, how much more often than in other documents it is in toxic ones, as a log-ratio above the least."""
+#: Buckets whose counts are summed together.
+BLOCK = 1 << 13
+
+
+def _having(vectors: list) -> np.ndarray:
+    """By bucket, the number of documents that have it."""
+    return np.bincount(np.concatenate([b for b, _ in vectors]), minlength=1 << FEATURES.bits)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's counts of documents by bucket, in blocks; block -1 has the number of documents."""
+    total, seen = 0, 0
+    counts, last = np.zeros(1 << FEATURES.bits, np.int64), np.full(1 << FEATURES.bits, -1)
+    for batch in batches:
+        data, starts = text_buffers(batch["text"])
+        for row in range(len(batch)):
+            begin = seen
+            for buckets, low, high in FEATURES.streams(data, starts[row : row + 2]):
+                own = buckets[low[0] : high[0]]
+                own = own[last[own] < begin]  # not yet in this text
+                places = np.arange(seen, seen + len(own))
+                last[own] = places
+                counts[own[last[own] == places]] += 1  # each bucket once
+                seen += len(own)
+        total += len(batch)
+    blocks = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, BLOCK)) if part.any()]
+    yield pa.RecordBatch.from_arrays([pa.array([-1, *(i for i, _ in blocks)], pa.int32()),
+                                      pa.array([np.int64(total).tobytes(), *(part for _, part in blocks)], pa.binary())], ["block", "counts"])
+
+
+def _sum_blocks(blocks: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(part.as_py(), np.int64) for part in blocks["counts"])
+    return pa.table({"block": blocks["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def document_counts(docs: DataFrame, text_col: str = "text") -> tuple[int, np.ndarray]:
+    """The number of documents, and by bucket of n-grams how many of them have it."""
+    parts = docs.select(docs[text_col].cast("string").alias("text")).mapInArrow(_count_batches, "block int, counts binary")
+    summed = {r.block: np.frombuffer(r.counts, np.int64) for r in parts.groupBy("block").applyInArrow(_sum_blocks, parts.schema).collect()}
+    counts = np.zeros(1 << FEATURES.bits, np.int64).reshape(-1, BLOCK)
+    total = int(summed.pop(-1, [0])[0])
+    for block, part in summed.items():
+        counts[block] = part
+    return total, counts.ravel()
+
+
+def _evidence(toxic: list, total: int, having: np.ndarray) -> np.ndarray:
+    """By bucket, how much more often than in all documents it is in toxic ones, as a log-ratio above the least."""
     smooth = SMOOTHING / len(toxic)
-    return np.maximum(np.log((_document_share(toxic) + smooth) / (_document_share(other) + smooth)) - LEAST_RATIO, 0)
+    return np.maximum(np.log((_having(toxic) / len(toxic) + smooth) / (having / max(total, 1) + smooth)) - LEAST_RATIO, 0)
 
 
 def nonnegative_fit(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 3000, rate: float = 0.05) -> np.ndarray:
@@ -59,17 +100,22 @@ def nonnegative_fit(toxic: np.ndarray, other: np.ndarray, prior: float, steps: i
     return weights
 
 
-def train_evidence(vectors: list, labels: np.ndarray, prior: float) -> bytes:
-    """Evidence by feature, followed by its unit, the classifier's slope and its bias."""
+def train_evidence(vectors: list, labels: np.ndarray, prior: float, total: int = 0, having=None) -> bytes:
+    """Evidence by feature, followed by its unit, the classifier's slope and its bias.
+
+    ``total`` and the broadcast ``having`` are the counts of all documents.
+    """
     toxic, other = ([v for v, y in zip(vectors, labels) if y == k] for k in (1, 0))
     if min(len(toxic), len(other)) < PARTS:
         return np.append(np.zeros(1 << FEATURES.bits), [1, 0, -500]).astype(np.float32).tobytes()
     means = [np.zeros(len(part)) for part in (toxic, other)]
     for fold in range(PARTS):
-        evidence = _evidence(*([v for i, v in enumerate(part) if i % PARTS != fold] for part in (toxic, other)))
+        others = [v for i, v in enumerate(toxic) if i % PARTS != fold]
         for part, mean in zip((toxic, other), means):
-            mean[fold::PARTS] = [shares @ evidence[buckets] for buckets, shares in part[fold::PARTS]]
-    evidence = _evidence(toxic, other)
+            own = part[fold::PARTS]
+            evidence = _evidence(others, total - len(own), np.maximum(having.value - _having(own), 0))
+            mean[fold::PARTS] = [shares @ evidence[buckets] for buckets, shares in own]
+    evidence = _evidence(toxic, total, having.value)
     unit = max(float(np.median(means[0])) / 10, 1e-9)
     slope, bias = nonnegative_fit(np.log1p(means[0] / unit), np.log1p(means[1] / unit), prior)
     return np.append(evidence, [unit, slope, bias]).astype(np.float32).tobytes()
@@ -92,7 +138,9 @@ def toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col:
     chosen = F.broadcast(toxic.union(other))
     texts = docs.join(chosen, docs[id_col] == chosen["__id"]).select(docs[text_col].alias("text"), "label")
     prior = min(max(prior, 1e-4), 1 - 1e-4)
-    model = fit(texts, FEATURES, partial(train_evidence, prior=prior))
+    total, having = document_counts(docs.filter(docs[id_col].isNotNull() & ~held_out(docs[id_col])), text_col)
+    having = docs.sparkSession.sparkContext.broadcast(having)
+    model = fit(texts, FEATURES, partial(train_evidence, prior=prior, total=total, having=having))
     model = model or train_evidence([], np.zeros(0), prior)
     return partial(_score, model=docs.sparkSession.sparkContext.broadcast(np.frombuffer(model, np.float32)))
 
