@@ -85,3 +85,17 @@ def test_reconciliation_counts_every_request(spark, sf_dir):
     assert len({(r.study_key, r.batch_id) for r in got}) == len(got)
     assert {r.outcome for r in got} <= {"rejected", "not_observed", "timed_out", "running", "completed", "failed", "cancelled"}
     assert all(r.outcome != "rejected" for r in got if not r.n_requests)
+
+
+def test_dictionaries_without_questions_are_compared(spark, scratch_dir):
+    header = "Form Key,Question Name,Question Label,Question Type,Choice List\n"
+    names = ("QUESTIONS", "FORMS", "CHOICES", "BUSINESS_LOGIC")
+    files = [("S", 1, f"{n}.csv", header) for n in names] + [("T", 1, f"{n}.csv", header) for n in names[:3]] + [("S", 2, "FORMS.csv", header)]
+    spark.createDataFrame(files, "study_key string, version long, file_name string, content string").write.parquet(f"{scratch_dir}/dictionary_files.parquet")
+    spark.createDataFrame([(1, s, 5, "F", "age", "text", "Age") for s in "ST"],
+                          "variable_id long, study_key string, form_id long, form_key string, variable_name string, variable_type string, label string"
+                          ).selectExpr("*", "false AS deleted", "false AS disabled", "1L AS revision").write.parquet(f"{scratch_dir}/variables.parquet")
+    got = jobs.dictionary_drift(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert [(r.study_key, r.variable_name, r.difference) for r in got] == [("S", "age", "not_in_dictionary")]
+    incomplete = spark.read.parquet(f"{scratch_dir}/out/incomplete").collect()
+    assert sorted((r.study_key, r.version, len(r.missing_files)) for r in incomplete) == [("S", 2, 3), ("T", 1, 1)]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from trialframe.operators.annotations import open_queries
-from trialframe.operators.entity_json import VISIT_FIELDS, normalize_entity
+from trialframe.operators.entity_json import ENTITIES, normalize_entity
 from trialframe.operators.reshape import records_long, records_wide
 from trialframe.plans import entities, reports
 
@@ -25,9 +25,9 @@ def test_row_level_operators_do_not_shuffle_and_parse_each_payload_once(spark, s
         executed(records_wide(records, ["sysbp", "diabp"])),
         executed(records_long(records)),
         executed(open_queries(queries)),
-        executed(normalize_entity(items, VISIT_FIELDS)[0]),
+        executed(normalize_entity(items, ENTITIES["visits"])[0]),
     ]
-    for plan, parses in zip(plans, (1, 1, 0, 1)):
+    for plan, parses in zip(plans, (1, 1, 0, 0)):
         assert "Exchange" not in plan
         used = [line for line in plan.splitlines() if any(node in line for node in PYTHON_NODES)]
         assert len(used) == parses, used

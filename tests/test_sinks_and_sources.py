@@ -9,7 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from trialframe.operators.entity_json import iso_to_utc, normalize_entity
+from trialframe.operators.entity_json import Entity, iso_to_utc, normalize_entity
 from trialframe.operators.normalize import to_wire_format, with_iso_timestamps
 from trialframe.plans.exports import DERBY_PROPERTIES, embedded_database_url
 from trialframe.sinks.files import column_parts, part_names, read_csv, write_csv, write_jdbc, write_json_lines
@@ -77,7 +77,7 @@ def test_iso_text_fraction_only_when_present(spark):
 def test_iso_parse_applies_offset(spark):
     df = spark.createDataFrame([("2024-01-02T03:04:05.1+02:00",), ("2024-01-02T03:04:05Z",), ("2024-01-02 03:04:05",),
                                 ("2024",), ("bad",)], "t string")
-    got = [r[0] for r in df.select(iso_to_utc(F.col("t"))).collect()]
+    got = [r[0] for r in df.select(F.expr(iso_to_utc("t"))).collect()]
     assert got == [dt.datetime(2024, 1, 2, 1, 4, 5, 100000), dt.datetime(2024, 1, 2, 3, 4, 5),
                    dt.datetime(2024, 1, 2, 3, 4, 5), None, None]
 
@@ -94,8 +94,7 @@ def test_entity_coercions(spark):
         '{"flag":null}',
         "5",
     ]
-    fields = [("flag", "boolean"), ("n", "bigint"), ("s", "string"), ("ts", "timestamp"),
-              ("opt", "optional_timestamp"), ("tags", "list")]
+    fields = Entity("flag boolean, n bigint, s string, ts timestamp_ntz, opt timestamp_ntz, tags array<struct<k:bigint>>", optional=("opt",))
     df = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "i int, item string")
     typed, rejects = normalize_entity(df, fields, as_of="2026-01-01 00:00:00", keep=["i"])
     got = {r.i: r for r in typed.collect()}
@@ -105,13 +104,13 @@ def test_entity_coercions(spark):
     sentinel = dt.datetime(1969, 4, 20, 16, 20)
     assert (got[0].ts, got[1].ts, got[2].ts) == (sentinel, sentinel, dt.datetime(2026, 1, 1))
     assert got[0].opt is None
-    assert (got[3].tags, got[4].tags) == ('[{"k":1}]', "[]")
+    assert ([t.k for t in got[3].tags], got[4].tags) == ([1], [])
     assert {r.i: r.reason for r in rejects.collect()} == {5: "bad_timestamp", 7: "not_an_object"}
 
 
 def test_camel_case_names_are_accepted(spark):
     df = spark.createDataFrame([('{"visitId": 5, "study_key": "S"}',)], "item string")
-    typed, _ = normalize_entity(df, [("visit_id", "bigint"), ("study_key", "string")])
+    typed, _ = normalize_entity(df, Entity("visit_id bigint, study_key string"))
     assert tuple(typed.first()) == (5, "S")
 
 
@@ -173,8 +172,8 @@ def test_dictionary_csv_and_zip(spark, scratch_dir):
 
 def test_entity_options(spark):
     df = spark.createDataFrame([('{"ts": ""}',), ('{"ts": "bad"}',)], "item string")
-    typed, rejects = normalize_entity(df, [("ts", "timestamp")], missing_date_as_null=True)
+    typed, rejects = normalize_entity(df, Entity("ts timestamp_ntz", optional=("ts",)))
     assert [r.ts for r in typed.collect()] == [None] and rejects.count() == 1
-    strict, _ = normalize_entity(df, [("ts", "timestamp")], fail_on_reject=True)
+    strict, _ = normalize_entity(df, Entity("ts timestamp_ntz"), fail_on_reject=True)
     with pytest.raises(Exception):
         strict.collect()

@@ -13,8 +13,9 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from trialframe.functions.names import camel
 from trialframe.functions.payload import entries_to_map, payload_entries, payload_state
-from trialframe.functions.timestamps import iso_text
+from trialframe.functions.timestamps import MISSING_DATE, iso_text
 from trialframe.functions.types import canonical_type
+from trialframe.operators.entity_json import ENTITIES
 
 
 def n_items(items: Column) -> Column:
@@ -92,6 +93,13 @@ def scan_sites(sites: DataFrame) -> DataFrame:
     )
 
 
+def scan_codings(codings: DataFrame) -> DataFrame:
+    """Medical codings with the source's defaults for missing values."""
+    defaults = {"string": "", "bigint": 0, "timestamp_ntz": MISSING_DATE}
+    return codings.select(*[F.coalesce(F.col(f.name).cast(f.dataType), F.lit(defaults[f.dataType.simpleString()]).cast(f.dataType)).alias(f.name)
+                            for f in ENTITIES["codings"].schema])
+
+
 def scan_forms(latest: DataFrame) -> DataFrame:
     """Typed forms from one row per form: empty text for a missing type, false for missing flags."""
     return latest.select(

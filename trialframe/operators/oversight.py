@@ -110,13 +110,15 @@ def missing_visit_forms(visits: DataFrame, intervals: DataFrame, forms: DataFram
         F.col("_form.form_key").alias("form_key"), F.col("_form.form_name").alias("form_name"))
 
 
-def dictionary_drift(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+def dictionary_drift(questions: DataFrame, catalog: DataFrame, studies: DataFrame | None = None) -> DataFrame:
     """Questions of each study's dictionary that the catalog lacks, has beyond it or defines differently.
 
     ``questions``: study_key, form_key, variable_name, dictionary_type, dictionary_label, unique by the first
-    three. Studies without questions are not compared. Types are compared ignoring case.
+    three. ``studies`` has a ``study_key`` per study to compare, whose dictionary may be without questions; by default
+    those with questions are compared. Types are compared ignoring case.
     """
-    live = catalog.join(questions.select("study_key").distinct(), "study_key", "left_semi").select(
+    studies = questions.select("study_key").distinct() if studies is None else studies
+    live = catalog.join(studies, "study_key", "left_semi").select(
         "study_key", "form_key", "variable_name", F.col("variable_type").alias("catalog_type"),
         F.col("label").alias("catalog_label"), F.lit(True).alias("_live"))
     both = questions.withColumn("_listed", F.lit(True)).join(live, ["study_key", "form_key", "variable_name"], "full")

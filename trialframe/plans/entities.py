@@ -74,6 +74,17 @@ SELECT site_id, study_key, site_name, coalesce(site_enrollment_status, '') AS si
 """
 
 
+def scan_codings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.scan_codings(table(spark, data_dir, "codings"))
+
+
+SCAN_CODINGS_SQL = """
+SELECT coding_id, study_key, coalesce(site_name, '') AS site_name, coalesce(site_id, 0) AS site_id, subject_id, subject_key, form_id,
+       form_name, form_key, revision, record_id, variable, value, code, coded_by, reason, dictionary_name, dictionary_version, date_coded
+FROM codings
+"""
+
+
 def scan_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.scan_forms(forms_latest(spark, data_dir))
 

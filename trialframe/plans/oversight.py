@@ -9,6 +9,8 @@ from trialframe.operators import oversight, summaries
 from trialframe.operators.validation import variable_catalog
 from trialframe.plans import writes
 from trialframe.plans.common import CURRENT_RECORDS_CTE, current, table
+from trialframe.session import run_dir
+from trialframe.sinks.files import write_parquet
 from trialframe.sources import dictionary
 
 
@@ -82,16 +84,23 @@ def dictionary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.dictionary_rows(table(spark, data_dir, "dictionary_files"))
 
 
-def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each study's newest complete data dictionary differs from the live variable catalog."""
+def dictionary_drift(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Where each study's newest complete data dictionary differs from the live variable catalog.
+
+    The compared dictionaries' four tables go to ``<target>/tables`` and the versions that lack a file, which don't
+    count, to ``<target>/incomplete``; ``target`` is a folder of this run if none is given.
+    """
+    target = target or run_dir(spark, "dictionary_drift")
     files = table(spark, data_dir, "dictionary_files")
-    newest = dictionary.dictionary_versions(files).where(F.size("missing_files") == 0).groupBy("study_key").agg(
-        F.max("version").alias("version"))
-    rows = dictionary.dictionary_rows(files.where("file_name = 'QUESTIONS.csv'").join(newest, ["study_key", "version"], "left_semi"))
+    versions = dictionary.dictionary_versions(files)
+    write_parquet(versions.where(F.size("missing_files") > 0), f"{target}/incomplete")
+    newest = versions.where(F.size("missing_files") == 0).groupBy("study_key").agg(F.max("version").alias("version"))
+    rows = dictionary.dictionary_rows(files.join(newest, ["study_key", "version"], "left_semi"))
+    write_parquet(rows, f"{target}/tables", partition_by=["table_name"])
     field = F.col("fields")
-    questions = rows.groupBy(
+    questions = spark.read.schema(rows.schema).parquet(f"{target}/tables").where("table_name = 'QUESTIONS'").groupBy(
         "study_key", field["Form Key"].alias("form_key"), field["Question Name"].alias("variable_name")
     ).agg(F.max_by("fields", "row_index").alias("_q")).select(
         "study_key", "form_key", "variable_name", F.col("_q")["Question Type"].alias("dictionary_type"),
         F.col("_q")["Question Label"].alias("dictionary_label"))
-    return oversight.dictionary_drift(questions, variable_catalog(table(spark, data_dir, "variables")))
+    return oversight.dictionary_drift(questions, variable_catalog(table(spark, data_dir, "variables")), newest.select("study_key"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,18 @@ def read_dictionary_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame
     return out
 
 
-def read_dictionary_zips(spark: SparkSession, folder: str) -> DataFrame:
+def _table_rows(text: str) -> Iterator[tuple[int, dict[str, str]]]:
+    """Numbered rows of one CSV text, every field as text."""
+    for i, fields in enumerate(csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""))):
+        yield i, {key: value or "" for key, value in fields.items() if key is not None}
+
+
+def read_dictionary_zips(spark: SparkSession, folder: str, require_all: bool = True) -> DataFrame:
     """Rows of every dictionary table in every ``*.zip`` archive of ``folder``.
 
     Archives are decoded in the executors, one task per group of files; the result is one row per
-    archive, table and CSV row with the fields as a map.
+    archive, table and CSV row with the fields as a map. An archive that lacks a table is an error unless ``require_all`` is off.
     """
-    tables = DICTIONARY_TABLES
 
     def archive_rows(batches):
         for pdf in batches:
@@ -48,13 +54,12 @@ def read_dictionary_zips(spark: SparkSession, folder: str) -> DataFrame:
             for path, content in zip(pdf["path"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     members = {m.rsplit("/", 1)[-1].upper(): m for m in archive.namelist()}
-                    for name in tables:
-                        member = members.get(f"{name}.CSV")
-                        if member is None:
+                    for name in DICTIONARY_TABLES:
+                        if f"{name}.CSV" in members:
+                            text = archive.read(members[f"{name}.CSV"]).decode("utf-8")
+                            rows += [(path, name, *row) for row in _table_rows(text)]
+                        elif require_all:
                             raise ValueError(f"{path} lacks {name}.csv")
-                        text = archive.read(member).decode("utf-8-sig")
-                        for i, rec in enumerate(csv.DictReader(io.StringIO(text))):
-                            rows.append((path, name, i, {k: (v or "") for k, v in rec.items()}))
             yield pd.DataFrame(rows, columns=["archive", "table_name", "row_index", "fields"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
@@ -77,8 +82,7 @@ def _file_rows(batches):
     for pdf in batches:
         rows = []
         for study, version, name, text in zip(pdf["study_key"], pdf["version"], pdf["file_name"], pdf["content"]):
-            for i, fields in enumerate(csv.DictReader(io.StringIO((text or "").removeprefix("\ufeff"), newline=""))):
-                rows.append((study, version, name.removesuffix(".csv"), i, {k: v or "" for k, v in fields.items() if k is not None}))
+            rows += [(study, version, name.removesuffix(".csv"), *row) for row in _table_rows(text or "")]
         yield pd.DataFrame(rows, columns=["study_key", "version", "table_name", "row_index", "fields"])
 
 
