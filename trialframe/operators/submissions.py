@@ -1,13 +1,20 @@
 """Write requests: JSON payloads, per-batch outbox rows, and delivery with receipts.
 
-Delivery is at-least-once per task attempt; receipts make it once per batch across restarts, since
-batches that already hold a receipt are skipped.
+Every delivered part gets its receipt at once, and parts that hold a receipt are skipped, so a batch is sent once
+across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+import hashlib
+import json
+import uuid
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +88,39 @@ def outbox(submissions: DataFrame, clean_batches: DataFrame, max_rows: int | Non
     )
 
 
-RECEIPT_SCHEMA = "study_key string, batch_id string, part int, receipt string, delivered_at timestamp"
+RECEIPT_SCHEMA = "study_key string, batch_id string, part int, receipt string, delivered_at timestamp_ntz"
+
+
+def receipts(spark: SparkSession, receipts_path: str) -> DataFrame:
+    """Every delivered batch part with its receipt, those of deliveries that stopped halfway included."""
+    found = spark.createDataFrame([], RECEIPT_SCHEMA)
+    for folder, fmt in (("table", "parquet"), ("log/*", "json")):
+        part = read_if_exists(spark, f"{receipts_path}/{folder}", fmt, RECEIPT_SCHEMA)
+        found = found if part is None else found.union(part)
+    return found.where(F.col("receipt").isNotNull()).dropDuplicates(["batch_id", "part"])
+
+
+def _send_batches(batches: Iterator[pa.RecordBatch], send: Callable[[dict], str], log: str) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(log)
+    files.create_dir(folder)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        name = hashlib.sha256(json.dumps([row["batch_id"], row["part"]]).encode()).hexdigest()
+        path = f"{folder}/{name}.json"
+        if files.get_file_info(path).type == FileType.NotFound:
+            receipt = {"study_key": row["study_key"], "batch_id": row["batch_id"], "part": row["part"], "receipt": send(row),
+                       "delivered_at": dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")}
+            with files.open_output_stream(f"{folder}/_{name}") as out:  # names with _ are not read
+                out.write(json.dumps(receipt).encode())
+            files.move(f"{folder}/_{name}", path)
+        else:  # sent by an earlier attempt of this task
+            with files.open_input_stream(path) as found:
+                receipt = json.loads(found.read())
+        receipt["delivered_at"] = dt.datetime.fromisoformat(receipt["delivered_at"])
+        yield pa.RecordBatch.from_pylist([receipt], _RECEIPT)
+
+
+_RECEIPT = pa.schema([("study_key", pa.string()), ("batch_id", pa.string()), ("part", pa.int32()), ("receipt", pa.string()),
+                      ("delivered_at", pa.timestamp("us"))])
 
 
 def deliver(
@@ -90,38 +129,20 @@ def deliver(
     receipts_path: str,
     send: Callable[[dict], str],
 ) -> DataFrame:
-    """Deliver every outbox batch part without a receipt through ``send`` and append the receipts.
+    """Deliver every outbox batch part without a receipt through ``send``; returns all receipts, earlier ones included.
 
-    ``send`` takes one outbox row as a dict and returns a receipt text (a job id, say). It runs in
-    the executors, one call per batch; it should be idempotent per ``batch_id`` because a lost task
-    is retried. Returns every receipt in ``receipts_path``, earlier runs' included.
+    ``send`` takes one outbox row as a dict and returns a receipt text (a job id, say). It runs in the executors, one call
+    per part. Each receipt is stored as soon as ``send`` returns, in a file of its own below ``<receipts_path>/log``, so a
+    delivery that stops halfway, or a task that is run again, sends only the rest. A part is sent twice only if its
+    executor is lost between the two steps. A delivery that completes moves its receipts to ``<receipts_path>/table``.
     """
-    import datetime as dt
-
-    import pandas as pd
-
     box = spark.read.parquet(outbox_path)
     if "part" not in box.columns:
         box = box.withColumn("part", F.lit(0))
-    done = read_if_exists(spark, receipts_path)
-    if done is not None:
-        box = box.join(done.select("batch_id", "part"), ["batch_id", "part"], "left_anti")
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                out.append(
-                    {
-                        "study_key": row["study_key"],
-                        "batch_id": row["batch_id"],
-                        "part": int(row["part"]),
-                        "receipt": send(row),
-                        "delivered_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                    }
-                )
-            yield pd.DataFrame(out, columns=["study_key", "batch_id", "part", "receipt", "delivered_at"])
-
-    receipts = box.mapInPandas(run, RECEIPT_SCHEMA)
-    receipts.write.mode("append").parquet(receipts_path)
-    return spark.read.parquet(receipts_path)
+    rest = box.join(receipts(spark, receipts_path).select("batch_id", "part"), ["batch_id", "part"], "left_anti")
+    log = f"{receipts_path}/log/{uuid.uuid4().hex}"
+    rest.mapInArrow(partial(_send_batches, send=send, log=log), RECEIPT_SCHEMA).write.mode("append").parquet(f"{receipts_path}/table")
+    files, folder = FileSystem.from_uri(log)
+    if files.get_file_info(folder).type != FileType.NotFound:
+        files.delete_dir(folder)  # this run's own files, now in the table
+    return receipts(spark, receipts_path)

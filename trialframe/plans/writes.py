@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,44 +89,53 @@ def file_sender(folder: str):
     is derived from the body, so a retried task delivers the same thing again harmlessly. The
     folder must be reachable by every executor.
     """
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
 
     def send(row: dict) -> str:
-        os.makedirs(local, exist_ok=True)
+        files, local = FileSystem.from_uri(folder)
+        files.create_dir(local)
         part = int(row.get("part") or 0)
         name = row["batch_id"] if part == 0 else f"{row['batch_id']}#{part}"
-        safe = hashlib.sha1(name.encode("utf-8")).hexdigest()
-        with open(os.path.join(local, f"{safe}.json"), "w", encoding="utf-8") as out:
-            out.write(row["body"])
-        return "job-" + hashlib.sha1(row["body"].encode("utf-8")).hexdigest()[:16]
+        with files.open_output_stream(f"{local}/{hashlib.sha1(name.encode()).hexdigest()}.json") as out:
+            out.write(row["body"].encode())
+        return "job-" + hashlib.sha1(row["body"].encode()).hexdigest()[:16]
 
     return send
 
 
 def queue_and_deliver(spark: SparkSession, outbox: DataFrame, work: str, send=None) -> DataFrame:
-    """Write ``outbox`` to ``<work>/outbox``, deliver it, and return the outbox as written."""
+    """Write ``outbox`` to ``<work>/outbox``, deliver it, and return the outbox as written.
+
+    With the same ``work`` folder, batches that an earlier call delivered are not sent again.
+    """
     outbox_path = f"{work}/outbox"
     outbox.write.mode("overwrite").parquet(outbox_path)
     subs.deliver(spark, outbox_path, f"{work}/receipts", send or file_sender(f"{work}/delivered"))
     return spark.read.parquet(outbox_path)
 
 
-def record_update_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each batch, queue and deliver the accepted ones, report one outcome per batch."""
-    work = run_dir(spark, "record_update_submission")
+def record_update_submission(spark: SparkSession, data_dir: str, state: str | None = None, send=None) -> DataFrame:
+    """Validate each batch, queue and deliver the accepted ones, report one outcome per batch.
+
+    ``state`` is the folder that keeps the outbox and the receipts between runs; by default each run has its own.
+    ``send`` delivers one outbox row (see ``deliver``); by default bodies are stored in the state folder.
+    """
+    work = state or run_dir(spark, "record_update_submission")
     resolved = _resolved(spark, data_dir)
     outcomes = val.batch_outcomes(resolved, _catalog(spark, data_dir))
     outcomes_path = f"{work}/outcomes"
     outcomes.write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     accepted = outcomes.where(F.col("accepted")).select("batch_id")
-    queue_and_deliver(spark, subs.outbox(table(spark, data_dir, "submissions"), accepted), work)
+    queue_and_deliver(spark, subs.outbox(table(spark, data_dir, "submissions"), accepted), work, send)
     return outcomes
 
 
-def subject_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registration errors per request; batches without errors are queued for delivery."""
-    work = run_dir(spark, "subject_registration")
+def subject_registration(spark: SparkSession, data_dir: str, state: str | None = None, send=None) -> DataFrame:
+    """Registration errors per request; batches without errors are queued for delivery.
+
+    ``state`` and ``send`` are as in ``record_update_submission``.
+    """
+    work = state or run_dir(spark, "subject_registration")
     submissions = table(spark, data_dir, "submissions")
     errors = val.check_registrations(
         submissions, table(spark, data_dir, "sites", ["study_key", "site_name"]),
@@ -137,7 +146,7 @@ def subject_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = spark.read.parquet(errors_path)
     requests = submissions.where(F.col("site_name").isNotNull())
     clean = requests.select("batch_id").distinct().join(errors.select("batch_id"), "batch_id", "left_anti")
-    queue_and_deliver(spark, subs.outbox(requests, clean), work)
+    queue_and_deliver(spark, subs.outbox(requests, clean), work, send)
     return errors
 
 
@@ -159,13 +168,13 @@ SELECT study_key, batch_id, row_index, subject_err, true FROM errs WHERE subject
 """
 
 
-def submit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue every batch that passed validation as one JSON array and deliver each batch once."""
-    work = run_dir(spark, "submit_records")
+def submit_records(spark: SparkSession, data_dir: str, state: str | None = None, send=None) -> DataFrame:
+    """Queue every batch that passed validation as one JSON array and deliver each batch once.
+
+    ``state`` and ``send`` are as in ``record_update_submission``.
+    """
+    work = state or run_dir(spark, "submit_records")
     checked = val.validate_batch(_resolved(spark, data_dir), _catalog(spark, data_dir))
     clean = checked.groupBy("batch_id").agg(F.bool_or("batch_rejected").alias("_rejected")).where(~F.col("_rejected"))
-    submissions = table(spark, data_dir, "submissions")
-    out = queue_and_deliver(spark, subs.outbox(submissions, clean), work)
-    # A second delivery finds a receipt for every batch and sends nothing.
-    subs.deliver(spark, f"{work}/outbox", f"{work}/receipts", file_sender(f"{work}/delivered"))
+    out = queue_and_deliver(spark, subs.outbox(table(spark, data_dir, "submissions"), clean), work, send)
     return out.select("study_key", "batch_id", "n_records", "body", "email_notify")

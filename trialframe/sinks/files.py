@@ -15,10 +15,11 @@ DEFAULT_MAX_COLUMNS = 2000
 IF_EXISTS_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
+        return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
