@@ -1,14 +1,17 @@
 """Daily extraction laws, current-state upserts and the streaming load."""
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from trialframe.operators import loads
 from trialframe.plans import daily, reports
 from trialframe.plans.common import current, forms_latest
-from trialframe.sinks.current_state import read_current, upsert_latest
+from trialframe.sinks.current_state import read_current, unused_parts, upsert_latest
 from trialframe.streaming.incremental import LOAD_COLUMNS, load_records_incrementally
-from trialframe.plans.entities import RECORDS_SCHEMA
+from trialframe.plans.entities import RECORDS_SCHEMA, incremental_records_load
 
 
 def test_daily_extraction_outcome_and_rerun(spark, sf_dir, scratch_dir):
@@ -79,16 +82,16 @@ def test_query_state_counts_sum_to_queries(spark, odd_dir):
 
 def test_upsert_keeps_latest_and_is_idempotent(spark, scratch_dir):
     schema = "record_id long, date_modified timestamp_ntz, v string"
-    target, staging = f"{scratch_dir}/t", f"{scratch_dir}/s"
+    target = f"{scratch_dir}/t"
     first = spark.createDataFrame([(1, "2025-01-02", "b"), (1, "2025-01-01", "a"), (2, "2025-01-01", "x")],
                                   "record_id long, d string, v string").select(
         "record_id", F.col("d").cast("timestamp_ntz").alias("date_modified"), "v")
-    upsert_latest(spark, first, target, staging, n_buckets=4)
+    upsert_latest(spark, first, target)
     late = spark.createDataFrame([(1, "2024-12-31", "old"), (2, "2025-02-01", "y"), (3, "2025-01-01", "z")],
                                  "record_id long, d string, v string").select(
         "record_id", F.col("d").cast("timestamp_ntz").alias("date_modified"), "v")
-    upsert_latest(spark, late, target, staging, n_buckets=4)
-    upsert_latest(spark, late, target, staging, n_buckets=4)
+    upsert_latest(spark, late, target)
+    upsert_latest(spark, late, target)
     got = {r.record_id: r.v for r in read_current(spark, target).collect()}
     assert got == {1: "b", 2: "y", 3: "z"}
     assert read_current(spark, target).schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
@@ -96,18 +99,62 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch_dir):
 
 def test_stream_restart_neither_loses_nor_doubles(spark, sf_dir, scratch_dir):
     records = spark.read.parquet(f"{sf_dir}/records.parquet")
-    landing = f"{scratch_dir}/landing"
-    # Land the table as several files, then stream them one per micro-batch with a restart between.
-    records.repartition(4, "record_id").write.parquet(landing)
-    work = f"{scratch_dir}/work"
-    load_records_incrementally(spark, landing, RECORDS_SCHEMA, work, files_per_trigger=1)
-    records.limit(0).write.mode("append").parquet(landing)
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    # The first files hold the later versions of most records; older versions, repeats and new records land after a restart.
+    early = records.where("date_modified > timestamp'2025-03-01' or record_id % 3 = 0").where("record_id % 7 != 0")
+    early.repartition(3, "record_id").write.parquet(landing)
+    first = load_records_incrementally(spark, landing, RECORDS_SCHEMA, work, files_per_trigger=1)
+    assert first.count() == early.select("record_id").distinct().count()
+    records.repartition(2).write.mode("append").parquet(landing)
     out = load_records_incrementally(spark, landing, RECORDS_SCHEMA, work, files_per_trigger=2)
     expected = current(spark, sf_dir, LOAD_COLUMNS).toPandas().sort_values("record_id").reset_index(drop=True)
     got = out.select(*LOAD_COLUMNS).toPandas().sort_values("record_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
 
 
+def test_a_later_run_loads_only_what_landed_since(spark, sf_dir, scratch_dir):
+    records = spark.read.parquet(f"{sf_dir}/records.parquet")
+    records.where("record_id % 2 = 0").write.parquet(f"{scratch_dir}/records.parquet")  # a folder of files
+    half = incremental_records_load(spark, scratch_dir, f"{scratch_dir}/state").count()
+    records.where("record_id % 2 = 1").write.mode("append").parquet(f"{scratch_dir}/records.parquet")
+    out = incremental_records_load(spark, scratch_dir, f"{scratch_dir}/state")
+    assert 0 < half < out.count() == records.select("record_id").distinct().count()
+    assert out.exceptAll(current(spark, sf_dir, LOAD_COLUMNS)).count() == 0
+
+
+def stamped(spark, rows):
+    return spark.createDataFrame(rows, "record_id long, d string, v string").select(
+        "record_id", F.col("d").cast("timestamp_ntz").alias("date_modified"), "v")
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, scratch_dir, monkeypatch):
+    target = f"{scratch_dir}/t"
+    upsert_latest(spark, stamped(spark, [(i, "2025-01-01", "a") for i in range(20)]), target)
+    changes = stamped(spark, [(1, "2025-01-02", "b"), (30, "2025-01-01", "new")])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(spark), "createDataFrame", lambda *args, **kwargs: 1 / 0)  # the version row is never written
+        with pytest.raises(ZeroDivisionError):
+            upsert_latest(spark, changes, target)
+    assert read_current(spark, target).where("v <> 'a'").count() == 0
+    upsert_latest(spark, changes, target)
+    assert sorted((r.record_id, r.v) for r in read_current(spark, target).where("v <> 'a'").collect()) == [(1, "b"), (30, "new")]
+
+
+def test_small_upserts_leave_a_large_part_alone(spark, scratch_dir):
+    target, expected = f"{scratch_dir}/t", {i: "a" for i in range(100)}
+    upsert_latest(spark, stamped(spark, [(i, "2025-01-01", "a") for i in range(100)]), target)
+    large = set(read_current(spark, target).inputFiles())
+    for day in range(2, 8):
+        rows = [(day * 10, f"2025-01-0{day}", f"v{day}"), (5, f"2025-01-0{day}", f"v{day}"), (day, "2024-01-01", "old"), (200 + day, "2025-01-01", "new")]
+        upsert_latest(spark, stamped(spark, rows), target)
+        expected |= {day * 10: f"v{day}", 5: f"v{day}", 200 + day: "new"}
+    got = read_current(spark, target)
+    assert {r.record_id: r.v for r in got.collect()} == expected and got.count() == len(expected)
+    assert large <= set(got.inputFiles())
+    assert len({os.path.dirname(f) for f in got.inputFiles()}) <= 4
+    assert unused_parts(spark, target)
+
+
 def test_job_outcome_rules(spark):
     from trialframe.operators.summaries import job_outcomes
 
@@ -124,9 +171,10 @@ def test_job_outcome_rules(spark):
                    "fail": ("FAILED", False, False), "wait": ("RUNNING", False, False)}
 
 
-def test_upsert_with_several_files_per_bucket(spark, sf_dir, scratch_dir):
+def test_upsert_of_repeated_and_superseded_rows(spark, sf_dir, scratch_dir):
     records = spark.read.parquet(f"{sf_dir}/records.parquet").select("record_id", "date_modified", "record_status")
-    upsert_latest(spark, records, f"{scratch_dir}/t", f"{scratch_dir}/s", n_buckets=4, files_per_bucket=3)
+    for third in range(3):
+        upsert_latest(spark, records.where(F.xxhash64("record_id", "date_modified") % 3 != third), f"{scratch_dir}/t")
     got = read_current(spark, f"{scratch_dir}/t")
     expected = current(spark, sf_dir, ["record_id", "date_modified", "record_status"])
     assert got.count() == expected.count() == got.select("record_id").distinct().count()

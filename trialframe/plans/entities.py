@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialframe.operators import annotations, joins, normalize, validation
 from trialframe.operators.current import current_records as current_records_of
 from trialframe.plans.common import CURRENT_RECORDS_CTE, LATEST_FORMS_CTE, current, forms_latest, table
-from trialframe.session import run_dir
+from trialframe.session import run_dir, table_path
 from trialframe.sinks.current_state import read_current, upsert_latest
 from trialframe.sinks.files import export_entity, write_parquet
 
@@ -169,12 +169,14 @@ CURRENT_COLUMNS = ["record_id", "study_key", "form_id", "form_key", "subject_key
                    "deleted", "date_created", "date_modified", "record_data"]
 
 
-def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed record pulls merged into a current-state table by upsert, read back."""
-    work = run_dir(spark, "current_records")
-    records = table(spark, data_dir, "records", CURRENT_COLUMNS)
-    upsert_latest(spark, records, f"{work}/current", f"{work}/staging", columns=CURRENT_COLUMNS)
-    return read_current(spark, f"{work}/current").select(*CURRENT_COLUMNS)
+def current_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Landed record pulls merged into the current-state table at ``target`` by upsert, read back.
+
+    Without a target, the table starts empty in a folder of this run.
+    """
+    target = target or run_dir(spark, "current_records")
+    upsert_latest(spark, table(spark, data_dir, "records", CURRENT_COLUMNS), target, columns=CURRENT_COLUMNS)
+    return read_current(spark, target).select(*CURRENT_COLUMNS)
 
 
 CURRENT_RECORDS_SQL = f"""
@@ -266,13 +268,17 @@ LEFT JOIN q USING (study_key, subject_key)
 """
 
 
-def incremental_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records loaded as a stream into a current-state table, read back once the stream is drained."""
+def incremental_records_load(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Records loaded as a stream into a current-state table, read back once the stream is drained.
+
+    ``state`` is the folder that keeps the table and the stream's progress between runs, so that a later run loads
+    only files landed since; by default each run has its own.
+    """
     from trialframe.streaming.incremental import LOAD_COLUMNS, load_records_incrementally
 
-    work = run_dir(spark, "incremental_records_load")
-    out = load_records_incrementally(spark, data_dir, RECORDS_SCHEMA, work, glob="records.parquet")
-    return out.select(*LOAD_COLUMNS)
+    # A pattern is matched by a single file as well as by a folder of files.
+    source = table_path(data_dir, "record[s]")
+    return load_records_incrementally(spark, source, RECORDS_SCHEMA, state or run_dir(spark, "incremental_records_load")).select(*LOAD_COLUMNS)
 
 
 INCREMENTAL_RECORDS_LOAD_SQL = f"""

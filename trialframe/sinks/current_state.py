@@ -1,18 +1,21 @@
 """A current-state table kept up to date by upserts: one row per key, the latest version wins.
 
-The target is Parquet, partitioned into hash buckets of the key. An upsert reduces the incoming
-rows to their latest version per key (with a map-side partial step, so a key with many versions
-is collapsed before the shuffle), reads only the buckets those keys fall in (partition pruning),
-merges, stages the merged buckets in a new folder with one file per bucket and then replaces just
-those buckets (dynamic partition overwrite). Pick ``n_buckets`` so that one bucket is a
-comfortable task; it is fixed when the table is first written. Rerunning an upsert with the same rows changes nothing, so a
-retried streaming micro-batch is harmless.
+The table is a list of parts. Each upsert writes the rows that are newer than the stored ones to a folder of its own
+below ``<target>/parts``; a row counts unless a later part has its key. New files come first, and then one row
+appended to ``<target>/versions`` makes them current, so a stop in between loses nothing and readers never see half an
+upsert. Rerunning an upsert with the same rows changes nothing, so a retried streaming micro-batch is harmless.
+
+Parts are merged when the later ones have grown to a share of an earlier one. A large table therefore isn't rewritten for a
+small upsert, and there are only as many parts as the logarithm of its size. To find what is newer, only
+keys and versions of the stored rows are read and moved. There may be one writer at a time. Folders of merged parts are kept for
+readers of earlier versions; ``unused_parts`` lists them.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,69 +23,78 @@ from pyspark.sql import functions as F
 from trialframe.operators.current import latest_by
 from trialframe.sinks.files import read_if_exists
 
-BUCKET = "_bucket"
+_VERSION = "version bigint, key string, parts array<struct<name:string,rows:bigint>>"
+#: A part is merged with the later ones once it has at most this many times their rows.
+MERGE_FACTOR = 2
+
+
+def _latest_version(spark: SparkSession, target: str) -> tuple[int, str, list[tuple[str, int]]]:
+    versions = read_if_exists(spark, f"{target}/versions", schema=_VERSION)
+    row = versions.orderBy(F.desc("version")).first() if versions is not None else None
+    return (row["version"], row["key"], [tuple(part) for part in row["parts"]]) if row else (0, "", [])
+
 
+def _live_rows(spark: SparkSession, target: str, parts: Sequence[tuple[str, int]], key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows of the parts whose key no later part has."""
+    tables = [spark.read.parquet(f"{target}/parts/{name}") for name, _ in parts]
+    columns = columns or tables[0].columns
+    live = []
+    for i, rows in enumerate(tables):
+        later = [other.select(key) for other in tables[i + 1 :]]
+        rows = rows.select(*columns)
+        live.append(rows.join(reduce(DataFrame.union, later), key, "left_anti").select(*columns) if later else rows)
+    return reduce(DataFrame.unionByName, live)
 
-def bucket_of(key: str, n_buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+
+def _write_part(rows: DataFrame, target: str) -> tuple[str, int]:
+    name = uuid.uuid4().hex
+    rows.write.parquet(f"{target}/parts/{name}")
+    return name, rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/parts/{name}").count()
 
 
 def upsert_latest(
     spark: SparkSession,
     updates: DataFrame,
     target: str,
-    staging_root: str,
     key: str = "record_id",
     version: str = "date_modified",
-    n_buckets: int = 64,
     columns: Sequence[str] | None = None,
-    files_per_bucket: int = 1,
 ) -> None:
-    """Merge ``updates`` into the current-state table at ``target``.
+    """Merge ``updates`` into the current-state table at ``target``; keys must not be null.
 
-    A row replaces the stored row of its key only when its ``version`` is later. ``staging_root``
-    is a folder this job owns for staged buckets. Each touched bucket is rewritten as
-    ``files_per_bucket`` files (hashed slices of its keys, one task each); choose ``n_buckets``
-    and ``files_per_bucket`` so that a file holds a few hundred megabytes.
+    A row replaces the stored row of its key only when its ``version`` is later. The updates are evaluated once.
     """
-    cols = list(columns) if columns is not None else list(updates.columns)
-    if updates.isEmpty():
-        return
-    incoming = latest_by(updates, [key], version, [c for c in cols if c != key]).select(*cols)
-    incoming = incoming.withColumn(BUCKET, bucket_of(key, n_buckets))
-    existing = read_if_exists(spark, target)
-    if existing is None:
-        merged = incoming
-    else:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = existing.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-        # Stored rows come first so that a tie on the version keeps the stored row.
-        both = current.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
-        merged = (
-            both.groupBy(key)
-            .agg(F.max_by(F.struct(*[c for c in cols if c != key], BUCKET), F.struct(version, -F.col("_src"))).alias("_r"))
-            .select(key, *[F.col("_r")[c].alias(c) for c in cols if c != key], F.col(f"_r.{BUCKET}").alias(BUCKET))
-            .select(*cols, BUCKET)
-        )
-    slices = F.pmod(F.xxhash64(F.col(key), F.lit("slice")), F.lit(files_per_bucket))
-    # Keys are already unique here, so each (bucket, slice) task writes one file and no hot key
-    # can concentrate rows in one task.
-    laid_out = merged.repartition(n_buckets * files_per_bucket, BUCKET, slices)
-    if existing is None:
-        laid_out.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+    columns = list(columns) if columns is not None else list(updates.columns)
+    number, _, parts = _latest_version(spark, target)
+    newer = latest_by(updates, [key], version, columns).select(*columns)
+    if parts:
+        stored = _live_rows(spark, target, parts, key, [key, version]).toDF("_key", "_version")
+        newer = newer.join(stored, (newer[key] == stored["_key"]) & (newer[version] <= stored["_version"]), "left_anti")
+    part = _write_part(newer, target)
+    if parts and not part[1]:
         return
-    staged = f"{staging_root}/{uuid.uuid4().hex}"
-    laid_out.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-    (
-        spark.read.schema(merged.schema).parquet(staged)
-        .select(*cols, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+    parts.append(part)
+    first, rows = len(parts) - 1, part[1]
+    while first and parts[first - 1][1] <= MERGE_FACTOR * rows:
+        first -= 1
+        rows += parts[first][1]
+    if first < len(parts) - 1:
+        parts[first:] = [_write_part(_live_rows(spark, target, parts[first:], key), target)]
+    spark.createDataFrame([(number + 1, key, parts)], _VERSION).coalesce(1).write.mode("append").parquet(f"{target}/versions")
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current-state table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+    """The rows of the latest published version."""
+    _, key, parts = _latest_version(spark, target)
+    if not parts:
+        raise ValueError(f"{target} holds no current-state table")
+    return _live_rows(spark, target, parts, key)
+
+
+def unused_parts(spark: SparkSession, target: str) -> list[str]:
+    """Folders that only earlier versions read."""
+    versions = read_if_exists(spark, f"{target}/versions", schema=_VERSION)
+    if versions is None:
+        return []
+    known = {row[0] for row in versions.select(F.explode("parts.name")).distinct().collect()}
+    return sorted(f"{target}/parts/{name}" for name in known - {name for name, _ in _latest_version(spark, target)[2]})

@@ -23,21 +23,15 @@ def start_records_load(
     schema: str,
     target: str,
     checkpoint: str,
-    staging: str,
     columns=LOAD_COLUMNS,
-    glob: str | None = None,
     files_per_trigger: int = 1,
-    n_buckets: int = 64,
     available_now: bool = True,
 ):
     """Start the stream from the Parquet files under ``source`` into ``target``; returns the query."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source).select(*columns)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source).select(*columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, batch, target, f"{staging}/{batch_id}", columns=columns, n_buckets=n_buckets)
+        upsert_latest(batch.sparkSession, batch, target, columns=columns)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -45,11 +39,11 @@ def start_records_load(
 
 
 def load_records_incrementally(
-    spark: SparkSession, source: str, schema: str, work: str, glob: str | None = None, **kwargs
+    spark: SparkSession, source: str, schema: str, work: str, **kwargs
 ) -> DataFrame:
     """Run the stream until every available file is loaded and return the current-state table."""
     query = start_records_load(
-        spark, source, schema, f"{work}/current", f"{work}/checkpoint", f"{work}/staging", glob=glob, **kwargs
+        spark, source, schema, f"{work}/current", f"{work}/checkpoint", **kwargs
     )
     query.awaitTermination()
     return read_current(spark, f"{work}/current")
