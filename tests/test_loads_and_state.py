@@ -42,10 +42,10 @@ def test_daily_extraction_outcome_and_rerun(spark, sf_dir, scratch_dir):
         else:
             assert r.extraction_status == "PENDING" and pd.isna(r.record_count)
 
-    before = control.read().count(), spark.read.parquet(f"{scratch_dir}/staging").count()
+    before = control.read().count(), spark.read.parquet(f"{scratch_dir}/staging/published").count()
     again = daily.run_extraction_day(spark, forms, records, control, f"{scratch_dir}/staging", f"{scratch_dir}/run2")
     again.count()
-    after = control.read().count(), spark.read.parquet(f"{scratch_dir}/staging").count()
+    after = control.read().count(), spark.read.parquet(f"{scratch_dir}/staging/published").count()
     assert before == after
 
 

@@ -75,22 +75,14 @@ def number_batches(pending: DataFrame, batch_size: int = 20) -> DataFrame:
     )
 
 
-def stage_records(
-    pending: DataFrame,
-    current: DataFrame,
-    load_date: dt.date | str,
-    extracted_at: str,
-) -> DataFrame:
-    """Live current records of the pending forms, with each form's staged-record count."""
-    forms = pending.select("study_key", "form_id", "form_key").distinct()
+def live_records(forms: DataFrame, current: DataFrame) -> DataFrame:
+    """The current records of ``forms`` that aren't deleted, with their payload text."""
     live = current.where(~F.col("deleted")).select("study_key", "form_id", "record_id", "record_data")
-    staged = live.join(forms, ["study_key", "form_id"])
-    counts = staged.groupBy("study_key", "form_id").agg(F.count("*").alias("record_count"))
-    return staged.join(counts, ["study_key", "form_id"]).select(
-        _day(load_date).alias("load_date"),
-        "study_key", "form_id", "form_key", "record_id", "record_data", "record_count",
-        F.lit(extracted_at).cast("timestamp_ntz").alias("extraction_timestamp"),
-    )
+    return live.join(forms.select("study_key", "form_id").distinct(), ["study_key", "form_id"], "left_semi")
+
+
+STATUS = ("study_key string, form_id bigint, load_date date, extraction_status string, record_count bigint, "
+          "last_extracted timestamp_ntz, error_message string")
 
 
 def status_rows(

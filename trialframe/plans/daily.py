@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators import loads
 from trialframe.plans.common import current, forms_latest, table
 from trialframe.session import run_dir
 from trialframe.sinks.files import read_if_exists
+from trialframe.sinks.staging import RawStaging
 
 LOAD_DATE = "2026-06-14"
 EXTRACTED_AT = "2026-06-14 06:00:00"
 CONTROL_PARTITIONS = ["study_key", "load_date"]
-STAGING_PARTITIONS = ["study_key", "load_date", "form_id"]
-STAGING_COLUMNS = ["load_date", "study_key", "form_id", "form_key", "record_id", "record_data", "record_count",
-                   "extraction_timestamp"]
 
 
 class ControlTable:
@@ -70,36 +70,38 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_staging(staged: DataFrame, path: str) -> None:
-    """Replace only the (study, day, form) partitions present in ``staged``.
-
-    The rebalance hint lets adaptive execution gather each form into few files while splitting a
-    very large form over several tasks.
-    """
-    (
-        staged.hint("rebalance", "study_key", "form_id").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STAGING_PARTITIONS)
-        .parquet(path)
-    )
-
+def _message(error: Exception) -> str:
+    """The first line that says something, without the stack trace."""
+    return next((line for line in str(error).splitlines() if line.strip()), type(error).__name__)[:500]
 
-def with_form_rows(staged: DataFrame, forms: DataFrame, load_date: str) -> DataFrame:
-    """Add a row without a record for every extracted form, so that a form left without records also has
-    its partition replaced when a day is run again."""
-    empty = forms.select("study_key", "form_id", "form_key", F.lit(load_date).cast("date").alias("load_date"))
-    return staged.unionByName(empty, allowMissingColumns=True)
 
+def extract_batches(staging: RawStaging, batches: DataFrame, records: DataFrame, load_date: str, extracted_at: str,
+                    parallel: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Stage the records of all batches; returns the forms' counts, and the forms that failed with their error.
 
-def read_staging(spark: SparkSession, path: str, load_date: str) -> DataFrame:
-    """The day's staged records; rows that only mark a form as extracted are left out."""
-    back = spark.read.parquet(path).where(
-        (F.col("load_date") == F.lit(load_date).cast("date")) & F.col("record_id").isNotNull())
-    return back.select(
-        F.col("load_date").cast("date").alias("load_date"), "study_key",
-        F.col("form_id").cast("bigint").alias("form_id"), "form_key", "record_id", "record_data", "record_count",
-        "extraction_timestamp",
-    )
+    All forms are staged in one pass. Only if that fails, each study's batches run on their own, so that one that can't
+    be extracted doesn't stop the others.
+    """
+    spark = batches.sparkSession
+    failed = "study_key string, batch_no int, error_message string"
+    try:
+        staging.stage(batches, records, load_date, extracted_at)
+        errors = []
+    except Exception:
+        def extract(key) -> tuple[str, int, str] | None:
+            own = batches.where((F.col("study_key") == key.study_key) & (F.col("batch_no") == key.batch_no))
+            # A filter on the form ids reaches the scan, so a batch reads nothing of another one.
+            forms = [row.form_id for row in own.collect()]
+            try:
+                staging.stage(own, records.where((F.col("study_key") == key.study_key) & F.col("form_id").isin(forms)), load_date, extracted_at)
+            except Exception as error:
+                return key.study_key, key.batch_no, _message(error)
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            results = list(pool.map(extract, batches.select("study_key", "batch_no").distinct().collect()))
+        errors = [result for result in results if result]
+    return (staging.published(load_date).select("study_key", "form_id", "record_count"),
+            batches.join(spark.createDataFrame(errors, failed), ["study_key", "batch_no"]).select("study_key", "form_id", "error_message"))
 
 
 def run_extraction_day(
@@ -117,69 +119,52 @@ def run_extraction_day(
 
     1. Append a PENDING control row for every form without a row that day (disabled included).
     2. Forms with an exact ``SUCCESS`` row that day are done and keep that row's count.
-    3. Enabled forms not done are numbered into batches and their live current records staged in
-       one pass, replacing only their partitions of the day.
-    4. One SUCCESS status row per staged form is appended with its count (0 when empty).
+    3. Enabled forms not done are numbered into batches and their live current records staged,
+       replacing only what they had that day.
+    4. A status row per form is appended: SUCCESS with its count (0 when empty), or FAILED with the error of its batch.
 
-    Rerunning a finished day appends and stages nothing; after a stop, a restart extracts only the
+    Rerunning a finished day appends and stages nothing; after a stop or a failure, a restart extracts only the
     forms without a SUCCESS row.
     """
     day = F.lit(load_date).cast("date")
-    latest = forms
-    snapshot = materialize(loads.control_snapshot(latest, control.read(), load_date), f"{work}/snapshot")
+    snapshot = materialize(loads.control_snapshot(forms, control.read(), load_date), f"{work}/snapshot")
     if not snapshot.isEmpty():
         control.append(snapshot)
-    today = control.read().where(F.col("load_date") == day)
     done = (
-        today.where(F.col("extraction_status") == loads.SUCCESS)
+        control.read().where((F.col("load_date") == day) & (F.col("extraction_status") == loads.SUCCESS))
         .groupBy("study_key", "form_id")
         .agg(F.max_by("record_count", "last_extracted").alias("done_count"), F.lit(True).alias("_done"))
     )
-    todo = latest.where(F.col("disabled") == F.lit(False)).join(done, ["study_key", "form_id"], "left_anti")
-    batches = materialize(
-        todo.select(
-            "study_key", "form_id", "form_key",
-            F.ceil(F.row_number().over(Window.partitionBy("study_key").orderBy("form_id")) / F.lit(batch_size))
-            .cast("int").alias("batch_no"),
-        ),
-        f"{work}/batches",
-    )
-    status = None
+    todo = forms.where(F.col("disabled") == F.lit(False)).join(done, ["study_key", "form_id"], "left_anti")
+    batches = materialize(loads.number_batches(todo, batch_size), f"{work}/batches")
+    done = materialize(done, f"{work}/done")  # as it was before this run
+    status = spark.createDataFrame([], loads.STATUS)
     if not batches.isEmpty():
-        staged = loads.stage_records(batches, records, load_date, extracted_at)
-        write_staging(with_form_rows(staged.select(*STAGING_COLUMNS), batches, load_date), staging_path)
-        counts = (
-            read_staging(spark, staging_path, load_date)
-            .join(batches.select("study_key", "form_id"), ["study_key", "form_id"], "left_semi")
-            .groupBy("study_key", "form_id")
-            .agg(F.count("*").alias("record_count"))
-        )
-        status = materialize(loads.status_rows(batches, counts, load_date, extracted_at), f"{work}/status")
-        control.append(loads.status_as_control(status, latest))
-    outcome = latest.select("study_key", "form_id", "form_key").join(done, ["study_key", "form_id"], "left").join(
-        batches.select("study_key", "form_id", "batch_no"), ["study_key", "form_id"], "left"
-    )
-    if status is not None:
-        outcome = outcome.join(status.select("study_key", "form_id", F.col("record_count").alias("new_count")),
-                               ["study_key", "form_id"], "left")
-    else:
-        outcome = outcome.withColumn("new_count", F.lit(None).cast("bigint"))
-    is_done = F.col("_done").isNotNull() | F.col("batch_no").isNotNull()
+        counts, errors = extract_batches(RawStaging(spark, staging_path), batches, records, load_date, extracted_at)
+        status = materialize(loads.status_rows(batches, counts, load_date, extracted_at, errors), f"{work}/status")
+        control.append(loads.status_as_control(status, forms))
+    keys = ["study_key", "form_id"]
+    outcome = forms.select(*keys, "form_key").join(done, keys, "left").join(batches.select(*keys, "batch_no"), keys, "left").join(
+        status.select(*keys, F.col("extraction_status").alias("new_status"), F.col("record_count").alias("new_count")), keys, "left")
     return outcome.select(
-        "study_key", "form_id", "form_key", day.alias("load_date"),
-        F.when(is_done, loads.SUCCESS).otherwise(loads.PENDING).alias("extraction_status"),
-        F.coalesce(F.col("new_count"), F.col("done_count")).cast("bigint").alias("record_count"),
-        F.col("batch_no").cast("int").alias("batch_no"),
+        *keys, "form_key", day.alias("load_date"),
+        F.when(F.col("_done"), loads.SUCCESS).otherwise(F.coalesce("new_status", F.lit(loads.PENDING))).alias("extraction_status"),
+        F.coalesce("new_count", "done_count").alias("record_count"), "batch_no",
     )
 
 
-def daily_form_extraction(spark: SparkSession, data_dir: str, load_date: str = LOAD_DATE, batch_size: int = 20) -> DataFrame:
-    """One day's extraction over a working copy of the landed control history."""
+def daily_form_extraction(spark: SparkSession, data_dir: str, load_date: str = LOAD_DATE, batch_size: int = 20,
+                          state: str | None = None) -> DataFrame:
+    """One day's extraction, on top of the landed control history.
+
+    ``state`` is the folder that keeps appended control rows and staged records between runs; by default each run has its own.
+    """
     work = run_dir(spark, "daily_form_extraction")
-    control = landed_control(spark, data_dir, f"{work}/control")
+    state = state or work
+    control = landed_control(spark, data_dir, f"{state}/control")
     records = current(spark, data_dir, ["record_id", "study_key", "form_id", "deleted", "record_data"])
     result = run_extraction_day(
-        spark, forms_latest(spark, data_dir), records, control, f"{work}/staging", f"{work}/run",
+        spark, forms_latest(spark, data_dir), records, control, f"{state}/staging", f"{work}/run",
         load_date, batch_size,
     )
     return materialize(result, f"{work}/result")
@@ -226,27 +211,26 @@ FROM pending
 """
 
 
-def _staged(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    pending = loads.pending_forms(table(spark, data_dir, "load_control"), LOAD_DATE)
-    records = current(spark, data_dir, ["record_id", "study_key", "form_id", "deleted", "record_data"])
-    staging_path = f"{work}/staging"
-    write_staging(loads.stage_records(pending, records, LOAD_DATE, EXTRACTED_AT).select(*STAGING_COLUMNS), staging_path)
-    return read_staging(spark, staging_path, LOAD_DATE)
-
-
 def raw_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the day's pending forms, staged by study, day and form."""
-    return _staged(spark, data_dir, run_dir(spark, "raw_staging"))
+    staging = RawStaging(spark, run_dir(spark, "raw_staging"))
+    pending = loads.pending_forms(table(spark, data_dir, "load_control"), LOAD_DATE)
+    staging.stage(pending, current(spark, data_dir, ["record_id", "study_key", "form_id", "deleted", "record_data"]), LOAD_DATE, EXTRACTED_AT)
+    return staging.read(LOAD_DATE)
+
 
+def control_status(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Status rows of the day's pending forms after staging, appended to the control history.
 
-def control_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status rows of the day's pending forms after staging, appended to a copy of the history."""
+    ``state`` is as in ``daily_form_extraction``.
+    """
     work = run_dir(spark, "control_status")
-    control = landed_control(spark, data_dir, f"{work}/control")
-    pending = loads.pending_forms(control.read(), LOAD_DATE)
-    staged = _staged(spark, data_dir, work)
-    counts = staged.groupBy("study_key", "form_id").agg(F.count("*").alias("record_count"))
-    status = materialize(loads.status_rows(pending, counts, LOAD_DATE, EXTRACTED_AT), f"{work}/status")
+    state = state or work
+    control = landed_control(spark, data_dir, f"{state}/control")
+    batches = materialize(loads.number_batches(loads.pending_forms(control.read(), LOAD_DATE)), f"{work}/batches")
+    records = current(spark, data_dir, ["record_id", "study_key", "form_id", "deleted", "record_data"])
+    counts, errors = extract_batches(RawStaging(spark, f"{state}/staging"), batches, records, LOAD_DATE, EXTRACTED_AT)
+    status = materialize(loads.status_rows(batches, counts, LOAD_DATE, EXTRACTED_AT, errors), f"{work}/status")
     control.append(loads.status_as_control(status, forms_latest(spark, data_dir)))
     return status
 
