@@ -1,7 +1,9 @@
 """Licences of a small made-up tree."""
 
+import random
+
 from trialframe.llm.licence_notices import common_notices
-from trialframe.llm.licenses import file_licences
+from trialframe.llm.licenses import file_licences, words_of
 
 FILES = [
     (1, "a/LICENSE", "Released under the MIT License.\nAnd more words that follow it here."),
@@ -81,3 +83,22 @@ def test_real_headers_titles_and_texts(spark):
     files = spark.createDataFrame([(i, f"d{i}/x.c", text) for i, (_, text) in enumerate(texts)], "file long, path string, text string")
     got = {r.file: r.licence for r in file_licences(files, "file", "path", "text").collect()}
     assert [got[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
+def test_full_texts_are_found_anywhere_in_a_long_file(spark):
+    # A made-up manual in the words that licences use most, with every licence at its end or start.
+    words = "the of and to a in program is that software you it this source code with as for on are may be or use".split()
+    rng = random.Random(5)
+    manual = "\n".join(" ".join(rng.choices(words, k=12)) for _ in range(1200))
+    known = {name: texts[-1] for name, texts in common_notices().items() if len(words_of(texts[-1])) > 1000}
+    assert {"AGPL-3.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1"} <= known.keys()
+    texts = [(name, text) for name, full in sorted(known.items()) for text in (f"{manual}\n{full}", f"{full}\n{manual}")]
+    files = spark.createDataFrame([(i, f"d{i}/x.txt", text) for i, (_, text) in enumerate(texts)], "file long, path string, text string")
+    got = {r.file: r.licence for r in file_licences(files.repartition(4), "file", "path", "text").collect()}
+    assert [got[i] for i in range(len(texts))] == [name for name, _ in texts]
+
+
+def test_two_equally_good_notices(spark):
+    files = spark.createDataFrame([(1, "x", "Licensed under the MIT License.\nLicensed under the ISC License."), (2, "x", "Licensed under the ISC License.")],
+                                  "file long, path string, text string")
+    assert {r.file: r.licence for r in file_licences(files, "file", "path", "text").collect()} == {1: "ISC", 2: "ISC"}

@@ -71,3 +71,15 @@ def test_one_document_of_each_group_stays(documents):
     assert left.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 5, 6]
     assert simhash.near_duplicates(documents([])).count() == 0
+
+
+def test_an_id_with_two_texts_loses_only_the_copy(documents):
+    docs = documents([(1, "a b c"), (5, "a b c"), (5, "other words here"), (None, "A b c"), (None, "x y z")])
+    left = sorted((r.doc_id or 0, r.text) for r in simhash.drop_near_duplicates(docs).collect())
+    assert left == [(0, "x y z"), (1, "a b c"), (5, "other words here")]
+
+
+def test_fingerprint_of_a_text_longer_than_a_stretch_of_hashes():
+    rng = random.Random(8)
+    text = " ".join(rng.choice("abcdefgh") * rng.randint(1, 5) for _ in range(70_000))
+    assert simhash.fingerprint(text.encode()) == brute_fingerprint(text)

@@ -8,8 +8,8 @@ again.
 
 White space counts as one space (``[\\x20\\x09-\\x0D]+``). A null text is empty, and empty texts equal
 each other. Among equal texts the smallest id stays; rows that repeat an id with the same text are
-marked alike, and ``drop_exact_duplicates`` leaves one of them. A row without an id is never the one
-that others point to unless the whole group has none. An empty table gives an empty result.
+marked alike, and ``drop_exact_duplicates`` leaves one of them; other texts under the same id stay. A row without an id is never the one
+that others point to, and goes if another row has its text, unless the whole group has none. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.llm.tables import id_and_text, id_type, stored, without_ids
+from trialframe.llm.tables import id_and_text, id_type, row_key, stored, without_rows
 from trialframe.session import table_path
 
 #: Chunks end after about one in this many bytes (a power of two), within the bounds below.
@@ -117,11 +117,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """One document of each text, with all its columns: the one with the smallest id."""
     marked = stored(exact_duplicates(docs, id_col, text_col), "exact_duplicates")
-    left = without_ids(docs, marked.filter(~F.col("kept")).select(id_col), id_col)
-    repeated = marked.filter("kept").groupBy(id_col).count().filter("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates([id_col, text_col])
+    gone = marked.filter(~F.col("kept")).select(row_key(F.col(id_col), F.col("text_sha256")))
+    left = without_rows(docs, gone, row_key(docs[id_col], _digest(docs[text_col])))
+    repeated = marked.filter("kept").groupBy(id_col, "text_sha256").count().filter("count > 1")
+    if repeated.isEmpty():
+        return left
+    return left.select(F.struct("*").alias("row"), row_key(left[id_col], _digest(left[text_col])).alias("key")).dropDuplicates(["key"]).select("row.*")
+
+
+def _digest(text: Column) -> Column:
+    """SHA-256 of a text with its white space as in ``normalised``, for joining texts with the groups found."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ").cast("binary"), 256)
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

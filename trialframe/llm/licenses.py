@@ -2,8 +2,8 @@
 
 Passages of every file are compared with template notices, headers and full licence texts by the cosine of
 sparse TF-IDF vectors. A passage is a line, or as many whole lines as a template is long, so notices may be
-wrapped, stand in comments and have other text around them. Templates of over ``LONGEST_PASSAGE`` words are
-compared with whole files. Document frequencies of the templates' words are counted over all texts; words that
+wrapped, stand in comments and have other text around them. Full licence texts are known by their first ``OPENING`` words,
+and what follows is taken as part of them, for as many words as the licence has. Document frequencies of the templates' words are counted over all texts; words that
 no template has weigh as much as the rarest one, so passages about other things stay apart.
 
 A file whose best passage reaches the threshold has that licence. The passage must have the words that name the
@@ -34,8 +34,8 @@ from trialframe.llm.tables import stored
 NOTICES = common_notices()
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 THRESHOLD = 0.75
-#: Templates with more words than this are compared with whole files only.
-LONGEST_PASSAGE = 400
+#: Words of a template that passages are compared with at most.
+OPENING = 300
 #: Characters of texts that are compared together.
 _STRETCH = 1 << 20
 _WORDS = re.compile(r"[^\W_]+(?:\.[0-9]+)?")
@@ -108,8 +108,6 @@ class _Lines:
         """First and last lines of the passages to compare with a template of so many words."""
         starts, filled = self.first[:-1], np.diff(self.first) > 0
         whole = starts[filled], self.first[1:][filled]
-        if size > LONGEST_PASSAGE:
-            return whole
         lines = np.arange(len(self.last))
         reach = self.ends[:-1] + size
         longer = np.minimum(np.searchsorted(self.ends, reach), self.last)
@@ -128,8 +126,9 @@ class Templates:
         self.idf = np.array([*idf, max(idf, default=1.0)])
         self.templates = []
         for name, words in texts:
-            vector = np.bincount([self.numbers[w] for w in words], minlength=len(self.idf)) * self.idf
-            self.templates.append((name, len(words), _naming_words(name, words), vector * self.idf / np.linalg.norm(vector)))
+            opening = words[:OPENING]
+            vector = np.bincount([self.numbers[w] for w in opening], minlength=len(self.idf)) * self.idf
+            self.templates.append((name, len(words), len(opening), _naming_words(name, opening), vector * self.idf / np.linalg.norm(vector)))
 
     def _norm(self, counts: Counter) -> float:
         return math.sqrt(sum((n * self.idf[self.numbers[w]]) ** 2 for w, n in counts.items()))
@@ -151,26 +150,24 @@ class Templates:
                 counted[start, end] = self._norm(counts), counts.keys() | _licence_word(counts)
             return product / counted[start, end][0], counted[start, end][1]
 
-        for number, (name, size, naming, weights) in enumerate(self.templates):
+        for number, (name, full, size, naming, weights) in enumerate(self.templates):
             sums, (starts, ends) = lines.sums(weights), lines.passages(size)
             products = sums[ends] - sums[starts]
             bounds = products / np.sqrt(least[ends] - least[starts])
-            if size <= LONGEST_PASSAGE:  # the single lines come first
-                nearer = np.flatnonzero(bounds[: len(likeliest)] > likeliest)
-                likeliest[nearer], line_products[nearer] = bounds[nearer], products[nearer]
+            nearer = np.flatnonzero(bounds[: len(likeliest)] > likeliest)  # the single lines come first
+            likeliest[nearer], line_products[nearer] = bounds[nearer], products[nearer]
             for i in np.flatnonzero(bounds >= self.threshold):
                 start, end = int(starts[i]), int(ends[i])
                 score, words = cosine(start, end, products[i])
                 own = found[np.searchsorted(lines.first, start, "right") - 1]
                 if score >= self.threshold and naming <= words and score > own.get(number, (0.0,))[0]:
-                    own[number] = round(score, 9), name, lines.ends[start], lines.ends[end]
+                    rest = full - size if full > size else 0
+                    own[number] = round(score, 9), name, lines.ends[start], lines.ends[end] + rest, rest > 0
         out = []
         for text, matches in enumerate(found):
             first, last = lines.first[text : text + 2]
             if matches:
-                alone = [m for m in matches.values() if not any(
-                    n[2] <= m[2] and m[3] <= n[3] and n[3] - n[2] >= 1.5 * (m[3] - m[2]) for n in matches.values())]
-                out.append(min((-score, name) for score, name, *_ in alone))
+                out.append(min((-score, name) for score, name, *_ in _separate(list(matches.values()))))
             elif first < last:
                 start = int(first + likeliest[first:last].argmax())
                 out.append((-cosine(start, start + 1, line_products[start])[0], None))
@@ -179,6 +176,17 @@ class Templates:
         return [(abs(score), name) for score, name in out]
 
 
+def _separate(matches: list[tuple]) -> list[tuple]:
+    """The matches (score, licence, first word, last word, whether of a full text) that aren't part of another one.
+
+    Where full texts overlap, the best match decides. A notice belongs to a much longer one around it.
+    """
+    full = [m for m in matches if m[4]]
+    worse = [m for m in full if any(n[0] > m[0] and n[2] < m[3] and m[2] < n[3] for n in full)]
+    matches = [m for m in matches if m not in worse]
+    return [m for m in matches if not any(n[2] <= m[2] and m[3] <= n[3] and n[3] - n[2] >= 1.5 * (m[3] - m[2]) for n in matches)]
+
+
 def _stretches(column: pa.Array) -> Iterator[list[str]]:
     """The texts in lists of bounded length; a longer text is alone."""
     texts, size = [], 0

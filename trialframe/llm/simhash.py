@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.llm.components import connected_components
-from trialframe.llm.tables import id_and_text, id_type, stored, without_ids
+from trialframe.llm.tables import id_and_text, id_type, row_key, stored, without_rows
 from trialframe.session import table_path
 
 #: Grid points with more fingerprints than this are linked through shared bit patterns.
@@ -136,9 +136,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3,
                          max_bits: int = 2) -> DataFrame:
-    """The documents with the smallest id of their group, with all their columns."""
-    marked = near_duplicates(docs, id_col, text_col, words_per_shingle, max_bits)
-    return without_ids(docs, marked.filter(F.col(id_col) != F.col("component_id")).select(id_col), id_col)
+    """The documents with the smallest id of their group, with all their columns.
+
+    Of different texts under that id, one stays; texts of other groups do too. Equal rows are kept or dropped together.
+    """
+    key = row_key(docs[id_col], F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256))
+    marked = near_duplicates(docs.select(key.alias("key"), docs[text_col].alias("text")), "key", "text", words_per_shingle, max_bits)
+    return without_rows(docs, marked.filter(F.col("key") != F.col("component_id")).select("key"), key)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

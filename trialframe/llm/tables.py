@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trialframe.session import run_dir
 
@@ -26,7 +27,12 @@ def id_type(docs: DataFrame, id_col: str) -> str:
     return docs.schema[id_col].dataType.simpleString()
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The documents whose id isn't in the one-column table ``dropped``; rows without an id stay."""
-    gone = dropped.toDF("__dropped_id")
-    return docs.join(gone, docs[id_col] == gone["__dropped_id"], "left_anti")
+def row_key(id_: Column, content: Column) -> Column:
+    """What tells rows apart where an id may stand for several contents; rows without an id come last."""
+    return F.struct(id_.isNull().alias("without_id"), id_.alias("id"), content.alias("content"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
+    """The documents whose ``key`` isn't in the one-column table ``dropped``."""
+    gone = dropped.toDF("__dropped")
+    return docs.join(gone, key == gone["__dropped"], "left_anti")
