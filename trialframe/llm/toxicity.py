@@ -33,8 +33,6 @@ THRESHOLD = 0.5
 LEAST_RATIO, SMOOTHING = 0.7, 2
 #: Parts of the sample for estimating evidence on other texts than those it is applied to.
 PARTS = 4
-#: Buckets whose counts are summed together.
-BLOCK = 1 << 13
 
 
 def _having(vectors: list) -> np.ndarray:
@@ -43,7 +41,7 @@ def _having(vectors: list) -> np.ndarray:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's counts of documents by bucket, in blocks; block -1 has the number of documents."""
+    """One task's counts of documents for the buckets that occur; bucket -1 has the number of documents."""
     total, seen = 0, 0
     counts, last = np.zeros(1 << FEATURES.bits, np.int64), np.full(1 << FEATURES.bits, -1)
     for batch in batches:
@@ -58,25 +56,17 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 counts[own[last[own] == places]] += 1  # each bucket once
                 seen += len(own)
         total += len(batch)
-    blocks = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, BLOCK)) if part.any()]
-    yield pa.RecordBatch.from_arrays([pa.array([-1, *(i for i, _ in blocks)], pa.int32()),
-                                      pa.array([np.int64(total).tobytes(), *(part for _, part in blocks)], pa.binary())], ["block", "counts"])
-
-
-def _sum_blocks(blocks: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(part.as_py(), np.int64) for part in blocks["counts"])
-    return pa.table({"block": blocks["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, found), pa.int32()), pa.array(np.append(total, counts[found]))], ["bucket", "count"])
 
 
 def document_counts(docs: DataFrame, text_col: str = "text") -> tuple[int, np.ndarray]:
     """The number of documents, and by bucket of n-grams how many of them have it."""
-    parts = docs.select(docs[text_col].cast("string").alias("text")).mapInArrow(_count_batches, "block int, counts binary")
-    summed = {r.block: np.frombuffer(r.counts, np.int64) for r in parts.groupBy("block").applyInArrow(_sum_blocks, parts.schema).collect()}
-    counts = np.zeros(1 << FEATURES.bits, np.int64).reshape(-1, BLOCK)
-    total = int(summed.pop(-1, [0])[0])
-    for block, part in summed.items():
-        counts[block] = part
-    return total, counts.ravel()
+    parts = docs.select(docs[text_col].cast("string").alias("text")).mapInArrow(_count_batches, "bucket int, count bigint")
+    summed = parts.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()  # at most a row for each bucket
+    counts = np.zeros(1 + (1 << FEATURES.bits), np.int64)
+    counts[summed["bucket"].to_numpy()] = summed["count"].to_numpy()
+    return int(counts[-1]), counts[:-1]
 
 
 def _evidence(toxic: list, total: int, having: np.ndarray) -> np.ndarray:
