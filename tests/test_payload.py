@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import payload_oracle as oracle
-from trialframe.functions.payload import integral_number, payload_entries, payload_state
+from trialframe.functions.payload import integral_number, payload_entries, payload_map, payload_state
 from trialframe.plans import exports, extraction, entities
 
 # Made-up payloads covering the odd shapes landed data can take.
@@ -251,3 +251,9 @@ def test_integral_numbers_keep_every_digit(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(integral_number(df.t, F.lit("number"))).collect()]
     assert got == [9007199254740993, 150, 1000, None, None, -7]
+
+
+def test_keys_with_half_a_surrogate_pair_stay_apart(spark):
+    # Made-up text with escapes that stand for no character.
+    df = spark.createDataFrame([('{"\\ud800": 1, "\\ud801": 2}',)], "t string")
+    assert df.select(payload_map(F.col("t"))).first()[0] == {"\\ud800": "1", "\\ud801": "2"}

@@ -62,11 +62,12 @@ def _compact(value) -> str:
     return "null" if text is None else json.dumps(text, ensure_ascii=False) if kind == "string" else text
 
 
-def _strings(values: list) -> pa.Array:
+def _strings(values: list, lone: str = "replace") -> pa.Array:
+    """A string column; ``lone`` says what half of a surrogate pair becomes, which JSON can escape and UTF-8 can't hold."""
     try:
         return pa.array(values, pa.string())
-    except UnicodeEncodeError:  # half of a surrogate pair, which JSON can escape and UTF-8 can't hold
-        return pa.array([v and v.encode("utf-8", "replace").decode() for v in values], pa.string())
+    except UnicodeEncodeError:
+        return pa.array([v and v.encode("utf-8", lone).decode() for v in values], pa.string())
 
 
 def parse_payloads(texts: pa.Array) -> pa.Array:
@@ -86,7 +87,7 @@ def parse_payloads(texts: pa.Array) -> pa.Array:
             kinds += [k for _, k in found]
         offsets.append(len(keys))
     members = pa.StructArray.from_arrays(
-        [_strings(keys), pa.array(positions, pa.int32()), _strings(values), pa.array(kinds, pa.string())],
+        [_strings(keys, "backslashreplace"), pa.array(positions, pa.int32()), _strings(values), pa.array(kinds, pa.string())],
         ["key", "position", "value", "kind"])
     return pa.StructArray.from_arrays(
         [pa.array(states, pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), members)], ["state", "entries"])

@@ -14,12 +14,12 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions.payload import payload_is_object
-from trialframe.sinks.files import read_if_exists
+from trialframe.sinks.files import read_if_exists, shared_files
 
 
 def _member(name: str, value: Column) -> Column:
@@ -101,7 +101,7 @@ def receipts(spark: SparkSession, receipts_path: str) -> DataFrame:
 
 
 def _send_batches(batches: Iterator[pa.RecordBatch], send: Callable[[dict], str], log: str) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(log)
+    files, folder = shared_files(log)
     files.create_dir(folder)
     for row in (row for batch in batches for row in batch.to_pylist()):
         name = hashlib.sha256(json.dumps([row["batch_id"], row["part"]]).encode()).hexdigest()
@@ -142,7 +142,7 @@ def deliver(
     rest = box.join(receipts(spark, receipts_path).select("batch_id", "part"), ["batch_id", "part"], "left_anti")
     log = f"{receipts_path}/log/{uuid.uuid4().hex}"
     rest.mapInArrow(partial(_send_batches, send=send, log=log), RECEIPT_SCHEMA).write.mode("append").parquet(f"{receipts_path}/table")
-    files, folder = FileSystem.from_uri(log)
+    files, folder = shared_files(log)
     if files.get_file_info(folder).type != FileType.NotFound:
         files.delete_dir(folder)  # this run's own files, now in the table
     return receipts(spark, receipts_path)

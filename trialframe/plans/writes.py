@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from trialframe.operators import submissions as subs
 from trialframe.operators import validation as val
 from trialframe.plans.common import table
 from trialframe.session import run_dir
+from trialframe.sinks.files import shared_files
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def file_sender(folder: str):
     """
 
     def send(row: dict) -> str:
-        files, local = FileSystem.from_uri(folder)
+        files, local = shared_files(folder)
         files.create_dir(local)
         part = int(row.get("part") or 0)
         name = row["batch_id"] if part == 0 else f"{row['batch_id']}#{part}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema:
         return None
 
 
+def shared_files(path: str) -> tuple[FileSystem, str]:
+    """The file system of a folder that Spark also uses, and its path there, for single files written inside tasks."""
+    return FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet, replacing the folder; an empty result still records its columns."""
     writer = df.write.mode("overwrite")
