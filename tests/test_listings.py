@@ -6,7 +6,7 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, TimestampNTZType
 
 from trialframe.functions.names import camel
 from trialframe.operators.entity_json import ENTITIES
