@@ -67,6 +67,16 @@ def test_study_filter_reaches_the_record_scan(spark, sf_dir):
     assert "EqualTo(study_key,ONC-3017)" in plan
 
 
+def test_records_that_land_once_are_exported_where_they_are(spark, sf_dir):
+    from trialframe.plans.exports import study_forms, study_wide_table
+
+    form, = study_forms(spark, sf_dir, "ONC-3017", ["VS"])
+    plan = study_wide_table(spark, sf_dir, "ONC-3017", ["VS"])._jdf.queryExecution().executedPlan().toString()
+    once = plan[: plan.index("BroadcastExchange")]
+    assert "Exchange hashpartitioning" not in once and "record_data" in once
+    assert f"EqualTo(form_id,{form})" in once
+
+
 def test_all_forms_keep_names_that_differ_in_case(spark, sf_dir):
     from trialframe.plans.exports import study_wide_table
 

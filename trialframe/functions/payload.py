@@ -13,6 +13,7 @@ come from the same call.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -93,6 +94,47 @@ def parse_payloads(texts: pa.Array) -> pa.Array:
         [pa.array(states, pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), members)], ["state", "entries"])
 
 
+def route_text(route: Iterable[str]) -> str:
+    """The keys that lead to a value, outermost first, as one text."""
+    return json.dumps(list(route), separators=(",", ":"))
+
+
+def leaves(text: str | None) -> list[tuple[str, tuple[int, ...], str | None]]:
+    """Route, place and value text of everything in a JSON object that isn't an object itself.
+
+    The place lists the position at each level. Lists are values. Other texts have none.
+    """
+    found = []
+    try:
+        value = None if text is None else _decode(text)
+        level = [((), (), value)] if isinstance(value, _Members) else []
+        while level:
+            keys, places, members = level.pop()
+            for position, (key, item) in enumerate(members.items()):
+                if isinstance(item, _Members):
+                    level.append(((*keys, key), (*places, position), item))
+                else:
+                    found.append((route_text((*keys, key)), (*places, position), _text_and_kind(item)[0]))
+    except (ValueError, RecursionError):
+        return []
+    return found
+
+
+def parse_leaves(texts: pa.Array) -> pa.Array:
+    offsets, routes, values = [0], [], []
+    for text in texts.to_pylist():
+        for route, _, value in leaves(text):
+            routes.append(route)
+            values.append(value)
+        offsets.append(len(routes))
+    return pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(routes, pa.string()), _strings(values))
+
+
+def payload_leaves(text: Column) -> Column:
+    """``map<string,string>`` from the route (see :func:`route_text`) to the text of every value at any depth."""
+    return F.arrow_udf(parse_leaves, "map<string,string>")(text)
+
+
 @lru_cache
 def _parser():
     """One function object for all calls, so that Spark parses a text once for everything read from it."""

@@ -4,17 +4,23 @@ Landed pulls repeat rows and append later versions of the same entity. The curre
 per key, the row with the greatest version column. This is one aggregation on the key with a
 map-side partial step, so exact repeats and versions landing in the same input split are merged
 before the shuffle and a key with very many versions never gathers its rows in one task.
+
+Most records have a single landed row, whose payload need not be moved to find that out. So when payloads
+are wanted, record ids alone are counted first, and only records that may have several rows are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_KEY = "record_id"
 RECORD_VERSION = "date_modified"
+RECORD_PAYLOAD = "record_data"
+#: Repeated record ids are marked in up to 2**20 words, about 50 MB once broadcast.
+MARK_WORD_BITS = 20
 
 
 def latest_by(
@@ -37,18 +43,38 @@ def latest_by(
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in wanted])
 
 
+def _repeat_marks(records: DataFrame) -> DataFrame:
+    """Hashes of the record ids that occur more than once, as at most ``2**MARK_WORD_BITS`` words of 64 bits."""
+    repeated = records.groupBy(RECORD_KEY).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return repeated.groupBy(_mark_word().alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _mark_bit())).alias("_marks"))
+
+
+def _mark_word() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(RECORD_KEY), 64 - MARK_WORD_BITS)
+
+
+def _mark_bit() -> Column:
+    return F.xxhash64(RECORD_KEY).bitwiseAND(F.lit(63)).cast("int")
+
+
 def current_records(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per ``record_id`` the row with the latest ``date_modified``; deleted records are kept.
 
     Record ids are never reused by another study, so the study belongs to the key, and a later filter
-    on it reaches the scan.
+    on it reaches the scan. With payloads, rows of records that land once are passed on where they are;
+    any later filter reaches their scan.
     """
     cols = list(columns) if columns is not None else list(records.columns)
     if RECORD_KEY not in cols:
         cols = [RECORD_KEY] + cols
     keys = [RECORD_KEY, "study_key"] if "study_key" in records.columns else [RECORD_KEY]
-    out = latest_by(records, keys, RECORD_VERSION, cols)
-    return out.select(*cols)
+    if RECORD_PAYLOAD not in cols:
+        return latest_by(records, keys, RECORD_VERSION, cols).select(*cols)
+    # The marks have a fixed greatest size. A record that only shares its hash with a repeated one is merged too.
+    marked = records.withColumn("_word", _mark_word()).join(F.broadcast(_repeat_marks(records)), "_word", "left")
+    repeated = F.getbit("_marks", _mark_bit()) == 1
+    merged = latest_by(marked.where(repeated), keys, RECORD_VERSION, cols)
+    return marked.where(~F.coalesce(repeated, F.lit(False))).select(*cols).unionByName(merged.select(*cols))
 
 
 #: Order of form definitions sharing an id: revision, then modification time, then key.

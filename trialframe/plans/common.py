@@ -14,9 +14,10 @@ def table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
     return read_table(spark, data_dir, name, columns)
 
 
-def current(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Current records (latest version per record) carrying only ``columns``."""
-    return current_records(read_table(spark, data_dir, "records"), columns)
+def current(spark: SparkSession, data_dir: str, columns: Sequence[str], study_key: str | None = None) -> DataFrame:
+    """Current records (latest version per record) of all studies or one, carrying only ``columns``."""
+    records = read_table(spark, data_dir, "records")
+    return current_records(records if study_key is None else records.where(records.study_key == study_key), columns)
 
 
 def forms_latest(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
