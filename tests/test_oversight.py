@@ -99,3 +99,49 @@ def test_dictionaries_without_questions_are_compared(spark, scratch_dir):
     assert [(r.study_key, r.variable_name, r.difference) for r in got] == [("S", "age", "not_in_dictionary")]
     incomplete = spark.read.parquet(f"{scratch_dir}/out/incomplete").collect()
     assert sorted((r.study_key, r.version, len(r.missing_files)) for r in incomplete) == [("S", 2, 3), ("T", 1, 1)]
+
+
+def test_lock_readiness(spark):
+    subjects = spark.createDataFrame(
+        [(1, "a", False), (1, "a", False), (2, "b", False), (3, "c", True), (4, "b", False)], "subject_id long, subject_key string, deleted boolean"
+    ).selectExpr("*", "'S' AS study_key", "9L AS site_id")
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "subject_id long")
+    terms = spark.createDataFrame([(1, "coded"), (2, "uncoded"), (2, "outdated"), (3, "uncoded")], "subject_id long, status string")
+    records = spark.createDataFrame(
+        [(2, False, "RECORD incomplete"), (1, True, "Record Incomplete"), (1, False, "Record Complete"), (1, False, None)],
+        "subject_id long, deleted boolean, record_status string")
+    got = oversight.lock_readiness(subjects, ids(2, 3, 99), ids(4, 4, 4), terms, records).collect()
+    assert {(r.subject_id, r.n_missing_forms, r.n_open_queries, r.n_terms_to_code, r.n_incomplete_records, r.ready) for r in got} == {
+        (1, 0, 0, 0, 0, True), (2, 1, 0, 2, 1, False), (4, 0, 3, 0, 0, False)}
+    assert len(got) == 3
+
+
+def test_lock_readiness_counts_what_the_lists_hold(spark, sf_dir):
+    live = {r.subject_id for r in spark.read.parquet(f"{sf_dir}/subjects.parquet").where("NOT deleted").collect()}
+    got = jobs.lock_readiness(spark, sf_dir).collect()
+    assert len(got) == len(live) and {r.subject_id for r in got} == live
+    subject_of = {r.visit_id: r.subject_id for r in spark.read.parquet(f"{sf_dir}/visits.parquet").collect()}
+    missing = [r for r in jobs.missing_visit_forms(spark, sf_dir).collect() if subject_of[r.visit_id] in live]
+    assert sum(r.n_missing_forms for r in got) == len(missing) > 0
+    assert sum(r.n_terms_to_code for r in got) > 0 and sum(r.n_open_queries for r in got) > 0
+
+
+def test_choice_violations(spark, scratch_dir):
+    tables = {
+        "QUESTIONS": "Form Key,Question Name,Choice List\nF,q,old\nF,q,yn\nF,free,\nF,void,none\nG,q,yn\n",
+        "CHOICES": "Choice List,Choice Value\nyn,1\nyn,No\nold,x\nyn,\n",
+        "FORMS": "Form Key\nF\n", "BUSINESS_LOGIC": "Rule\n",
+    }
+    files = [("S", 1, f"{name}.csv", text) for name, text in tables.items()]
+    spark.createDataFrame(files, "study_key string, version long, file_name string, content string").write.parquet(f"{scratch_dir}/dictionary_files.parquet")
+    records = [
+        (1, 1, "F", False, '{"q":"x","free":"x"}'), (1, 2, "F", False, '{"q":1,"free":"x","void":null}'), (2, 1, "F", False, '{"q":"1","void":"a"}'),
+        (3, 1, "F", False, '{"q":1.0}'), (4, 1, "F", False, '{"q":" 1 "}'), (5, 1, "F", False, '{"q":true}'), (6, 1, "F", True, '{"q":"x"}'),
+        (7, 1, "F", False, '{"q":""}'), (8, 1, "G", False, '{"q":"no","Q":"x"}'), (9, 1, "H", False, '{"q":"x"}'), (10, 1, "F", False, "not json"),
+    ]
+    spark.createDataFrame(records, "record_id long, date_modified int, form_key string, deleted boolean, record_data string").selectExpr(
+        "*", "'S' AS study_key", "'K' AS subject_key").write.parquet(f"{scratch_dir}/records.parquet")
+    got = jobs.choice_violations(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert {(r.record_id, r.variable_name, r.choice_list, r.value) for r in got} == {
+        (2, "void", "none", "a"), (3, "q", "yn", "1.0"), (4, "q", "yn", " 1 "), (5, "q", "yn", "true"), (8, "q", "yn", "no")}
+    assert len(got) == 5

@@ -139,6 +139,29 @@ def test_paged_source_reads_every_page(spark):
     )
 
 
+def test_a_plain_where_reaches_the_paged_service(spark, scratch_dir):
+    def fetch(study, page, filters):
+        with open(f"{scratch_dir}/calls", "a") as out:
+            out.write(json.dumps([study, filters]) + "\n")
+        items = [{"id": i, "deleted": i % 2 == 0, "site": "x"} for i in range(6)] + [{"id": "7", "deleted": False}, 5]
+        return {"data": items}  # a service that ignores the filter
+
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        spark.dataSource.register(paged_source(fetch, "filtered_pages", push_filters=True))
+        pages = (spark.read.format("filtered_pages").option("studies", "A,B").option("filter", '{"site": "x"}')
+                 .schema("study_key string, page bigint, position bigint, item string, id bigint, deleted boolean").load())
+        rows = pages.where("study_key = 'B' AND id > 1 AND id < 5 AND deleted = false").collect()
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+    assert [(r.study_key, r.id, json.loads(r.item)["id"]) for r in rows] == [("B", 3, 3)]
+    with open(f"{scratch_dir}/calls") as out:
+        calls = [json.loads(line) for line in out]
+    assert calls and all(study == "B" for study, _ in calls)
+    sent = calls[-1][1]
+    assert sent["site"] == "x" and sent["deleted"] is False and sent["id"] in ([">", 1], ["<", 5])
+
+
 TABLES = {
     "BUSINESS_LOGIC": "rule,text\nr1,\"a, b\"\n",
     "CHOICES": "variable,choice\nsex,1\nsex,\n",

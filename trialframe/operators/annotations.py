@@ -7,6 +7,8 @@ higher-order functions, so it needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ def query_state(comments: Column) -> Column:
     )
 
 
-def open_queries(queries: DataFrame) -> DataFrame:
-    """Queries whose deciding comment is not closed, with that comment's sequence and status."""
+def open_queries(queries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Queries whose deciding comment is not closed, with that comment's sequence and status.
+
+    ``keep`` names further columns of the queries to carry along.
+    """
     decided = queries.withColumn("_d", deciding_comment(F.col("query_comments")))
     return decided.where(F.col("_d.closed") == F.lit(False)).select(
         "annotation_id",
@@ -41,6 +46,7 @@ def open_queries(queries: DataFrame) -> DataFrame:
         "record_id",
         F.col("_d.sequence").alias("top_sequence"),
         F.col("_d.annotation_status").alias("annotation_status"),
+        *keep,
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,27 +82,31 @@ def change_from_baseline(current: DataFrame, visits: DataFrame, catalog: DataFra
         (F.col("value") - F.col("baseline")).alias("change"))
 
 
-def coding_status(current: DataFrame, codings: DataFrame) -> DataFrame:
+def coding_status(current: DataFrame, codings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every reported term of a coded variable with its latest coding and whether that still holds.
 
     ``uncoded``: no coding or an empty code; ``outdated``: the term differs from the one that was coded.
+    ``keep`` names further columns of the records to carry along.
     """
     variables = codings.groupBy("form_id").agg(F.collect_set("variable").alias("_coded"))
     latest = latest_by(codings, ["record_id", "variable"], ["revision", "coding_id"],
                        ["value", "code", "dictionary_name", "dictionary_version"])
     terms = current.where(~F.col("deleted")).join(variables, "form_id").withColumn(
         "_parsed", parsed_payload(F.col("record_data"))).select(
-        "record_id", "study_key", "subject_key",
+        "record_id", "study_key", "subject_key", *keep,
         F.explode(F.filter("_parsed.entries", lambda e: F.array_contains("_coded", e["key"]) & (e["value"] != ""))).alias("_e"),
-    ).select("record_id", F.col("_e.key").alias("variable"), "study_key", "subject_key", F.col("_e.value").alias("term"))
+    ).select("record_id", F.col("_e.key").alias("variable"), "study_key", "subject_key", *keep, F.col("_e.value").alias("term"))
     uncoded = F.coalesce(F.col("code"), F.lit("")) == ""
     return terms.join(latest, ["record_id", "variable"], "left").select(
         "record_id", "variable", "study_key", "subject_key", "term", "code", "dictionary_name", "dictionary_version",
-        F.when(uncoded, "uncoded").when(~F.col("term").eqNullSafe(F.col("value")), "outdated").otherwise("coded").alias("status"))
+        F.when(uncoded, "uncoded").when(~F.col("term").eqNullSafe(F.col("value")), "outdated").otherwise("coded").alias("status"), *keep)
+
 
+def missing_visit_forms(visits: DataFrame, intervals: DataFrame, forms: DataFrame, current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Forms due at a completed visit, by its interval's list, that have no live record there.
 
-def missing_visit_forms(visits: DataFrame, intervals: DataFrame, forms: DataFrame, current: DataFrame) -> DataFrame:
-    """Forms due at a completed visit, by its interval's list, that have no live record there."""
+    ``keep`` names further columns of the visits to carry along.
+    """
     listed = intervals.select("interval_id", F.posexplode("forms").alias("_at", "_form")).groupBy(
         "interval_id", F.col("_form.form_id").alias("form_id")).agg(F.min_by("_form", "_at").alias("_form"))
     due = visits.where(~F.col("deleted") & F.col("visit_date").isNotNull()).join(listed, "interval_id")
@@ -107,7 +114,48 @@ def missing_visit_forms(visits: DataFrame, intervals: DataFrame, forms: DataFram
     entered = current.where(~F.col("deleted")).select("visit_id", "form_id")
     return known.join(entered, ["visit_id", "form_id"], "left_anti").select(
         "visit_id", "form_id", "study_key", "subject_key", "interval_name", "visit_date",
-        F.col("_form.form_key").alias("form_key"), F.col("_form.form_name").alias("form_name"))
+        F.col("_form.form_key").alias("form_key"), F.col("_form.form_name").alias("form_name"), *keep)
+
+
+def lock_readiness(subjects: DataFrame, missing_forms: DataFrame, open_queries: DataFrame, terms: DataFrame, current: DataFrame) -> DataFrame:
+    """Every live subject with what still keeps its data from being locked.
+
+    All inputs name the subject by ``subject_id``. ``terms`` are reported terms with their coding status; those
+    not validly coded count. Of the current records, live ones marked incomplete count. Only ids are shuffled, and
+    they are counted within each task first.
+    """
+    obstacles = {
+        "n_missing_forms": missing_forms,
+        "n_open_queries": open_queries,
+        "n_terms_to_code": terms.where(F.col("status").isin("uncoded", "outdated")),
+        "n_incomplete_records": current.where(~F.col("deleted") & (F.lower("record_status") == "record incomplete")),
+    }
+    found = reduce(DataFrame.unionByName, [rows.select("subject_id", F.lit(name).alias("_what")) for name, rows in obstacles.items()])
+    counts = found.groupBy("subject_id").agg(*[F.count_if(F.col("_what") == name).alias(name) for name in obstacles])
+    live = subjects.where(~F.col("deleted")).select("subject_id", "study_key", "subject_key", "site_id").dropDuplicates(["subject_id"])
+    numbers = live.join(counts, "subject_id", "left").na.fill(0, list(obstacles))
+    return numbers.withColumn("ready", reduce(Column.__and__, [F.col(name) == 0 for name in obstacles]))
+
+
+def choice_violations(current: DataFrame, questions: DataFrame, choices: DataFrame) -> DataFrame:
+    """Values in live records that are not among the choices of their question.
+
+    ``questions``: study_key, form_key, variable_name, choice_list, unique by the first three; those without a list
+    aren't checked. ``choices``: study_key, choice_list, choice. Texts are compared exactly; null and empty values
+    are never violations, and a list without choices allows nothing else. A form's lists meet its records as one map,
+    so payloads are filtered where they are parsed.
+    """
+    lists = choices.groupBy("study_key", "choice_list").agg(F.collect_set("choice").alias("_choices"))
+    checked = questions.where((F.col("choice_list") != "") & F.col("variable_name").isNotNull()).join(lists, ["study_key", "choice_list"], "left")
+    allowed = F.struct("choice_list", F.coalesce("_choices", F.array().cast("array<string>")).alias("choices"))
+    forms = checked.groupBy("study_key", "form_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("variable_name", allowed.alias("allowed")))).alias("_lists"))
+    parsed = current.where(~F.col("deleted")).join(forms, ["study_key", "form_key"]).withColumn("_parsed", parsed_payload(F.col("record_data")))
+    wrong = F.filter("_parsed.entries", lambda e: F.map_contains_key("_lists", e["key"]) & (e["value"] != "")
+                     & ~F.array_contains(F.col("_lists")[e["key"]]["choices"], e["value"]))
+    return parsed.withColumn("_e", F.explode(wrong)).select(
+        "record_id", F.col("_e.key").alias("variable_name"), "study_key", "subject_key", "form_key",
+        F.col("_lists")[F.col("_e.key")]["choice_list"].alias("choice_list"), F.col("_e.value").alias("value"))
 
 
 def dictionary_drift(questions: DataFrame, catalog: DataFrame, studies: DataFrame | None = None) -> DataFrame:

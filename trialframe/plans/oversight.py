@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators import oversight, summaries
+from trialframe.operators.annotations import open_queries
 from trialframe.operators.validation import variable_catalog
 from trialframe.plans import writes
 from trialframe.plans.common import CURRENT_RECORDS_CTE, current, table
@@ -84,23 +85,62 @@ def dictionary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.dictionary_rows(table(spark, data_dir, "dictionary_files"))
 
 
-def dictionary_drift(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Where each study's newest complete data dictionary differs from the live variable catalog.
+def lock_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subject with its missing forms, open queries, terms to code and incomplete records."""
+    visits, codings = table(spark, data_dir, "visits"), table(spark, data_dir, "codings")
+    missing = oversight.missing_visit_forms(
+        visits, table(spark, data_dir, "intervals"), table(spark, data_dir, "forms"),
+        current(spark, data_dir, ["record_id", "visit_id", "form_id", "deleted"]), keep=["subject_id"])
+    records = current(spark, data_dir, ["record_id", "study_key", "subject_id", "subject_key", "form_id", "deleted", "record_data"])
+    return oversight.lock_readiness(
+        table(spark, data_dir, "subjects"), missing, open_queries(table(spark, data_dir, "queries"), keep=["subject_id"]),
+        oversight.coding_status(records, codings, keep=["subject_id"]),
+        current(spark, data_dir, ["record_id", "subject_id", "deleted", "record_status"]))
+
+
+def newest_dictionaries(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Each study's newest complete data dictionary: its tables' rows, and one row per study.
 
-    The compared dictionaries' four tables go to ``<target>/tables`` and the versions that lack a file, which don't
-    count, to ``<target>/incomplete``; ``target`` is a folder of this run if none is given.
+    The rows are written to ``<target>/tables``, and the versions that lack a file, which don't count, to
+    ``<target>/incomplete``.
     """
-    target = target or run_dir(spark, "dictionary_drift")
     files = table(spark, data_dir, "dictionary_files")
     versions = dictionary.dictionary_versions(files)
     write_parquet(versions.where(F.size("missing_files") > 0), f"{target}/incomplete")
     newest = versions.where(F.size("missing_files") == 0).groupBy("study_key").agg(F.max("version").alias("version"))
     rows = dictionary.dictionary_rows(files.join(newest, ["study_key", "version"], "left_semi"))
     write_parquet(rows, f"{target}/tables", partition_by=["table_name"])
+    return spark.read.schema(rows.schema).parquet(f"{target}/tables"), newest.select("study_key")
+
+
+def dictionary_questions(rows: DataFrame) -> DataFrame:
+    """One row per study, form and question, with the fields of its last row as a map ``_q``."""
     field = F.col("fields")
-    questions = spark.read.schema(rows.schema).parquet(f"{target}/tables").where("table_name = 'QUESTIONS'").groupBy(
+    return rows.where("table_name = 'QUESTIONS'").groupBy(
         "study_key", field["Form Key"].alias("form_key"), field["Question Name"].alias("variable_name")
-    ).agg(F.max_by("fields", "row_index").alias("_q")).select(
+    ).agg(F.max_by("fields", "row_index").alias("_q"))
+
+
+def dictionary_drift(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Where each study's newest complete data dictionary differs from the live variable catalog.
+
+    The dictionaries' tables are kept in ``target``, a folder of this run if none is given.
+    """
+    rows, studies = newest_dictionaries(spark, data_dir, target or run_dir(spark, "dictionary_drift"))
+    questions = dictionary_questions(rows).select(
         "study_key", "form_key", "variable_name", F.col("_q")["Question Type"].alias("dictionary_type"),
         F.col("_q")["Question Label"].alias("dictionary_label"))
-    return oversight.dictionary_drift(questions, variable_catalog(table(spark, data_dir, "variables")), newest.select("study_key"))
+    return oversight.dictionary_drift(questions, variable_catalog(table(spark, data_dir, "variables")), studies)
+
+
+def choice_violations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Entered answers that their question's choice list, in the study's newest complete dictionary, doesn't have.
+
+    The dictionaries' tables are kept in ``target``, a folder of this run if none is given.
+    """
+    rows, _ = newest_dictionaries(spark, data_dir, target or run_dir(spark, "choice_violations"))
+    questions = dictionary_questions(rows).select("study_key", "form_key", "variable_name", F.col("_q")["Choice List"].alias("choice_list"))
+    choices = rows.where("table_name = 'CHOICES'").select(
+        "study_key", F.col("fields")["Choice List"].alias("choice_list"), F.col("fields")["Choice Value"].alias("choice"))
+    records = current(spark, data_dir, ["record_id", "study_key", "subject_key", "form_key", "deleted", "record_data"])
+    return oversight.choice_violations(records, questions, choices)
