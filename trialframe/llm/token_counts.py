@@ -4,9 +4,12 @@ The vocabulary is a trie whose nodes have a failure link: where to go on when a
 continue the node, and how many pieces are finished by going there. Walking a word through the trie once
 and adding those numbers gives its piece count in time linear in its length.
 
+Vocabularies may mark pieces that end a word, so a word's last byte is a symbol of its own in the trie: such pieces
+match only at the end of a word, and all others only before it. Without any marks, every piece matches anywhere.
+
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased; every other
-visible character is a word of its own. Bytes missing from the vocabulary are added as pieces, so each word
-can be split. Null and empty texts have no tokens. Repeated rows are counted alike, rows without an id keep
+visible character is a word of its own. Bytes missing from the vocabulary are added as pieces of both kinds, so
+each word can be split. Null and empty texts have no tokens. Repeated rows are counted alike, rows without an id keep
 a null id, and an empty table gives an empty result.
 """
 
@@ -28,24 +31,31 @@ from trialframe.session import table_path
 
 #: Words whose counts a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
+#: How a vocabulary marks pieces that end a word.
+WORD_END = "</w>"
+#: Added to a byte that is the last one of its word.
+LAST = 256
 _SPACED = bytes(b if b else 32 for b in ALNUM_WORDS.tolist())
 _NOT_MARKS = bytes(b for b in range(256) if b <= 32 or b >= 127 or chr(b).isalnum())
 
+#: Pieces that match inside a word, and pieces that match at its end.
+Pieces = tuple[tuple[bytes, ...], tuple[bytes, ...]]
+
 
 class PieceCounter:
-    """The automaton of a set of pieces."""
+    """The automaton of the pieces inside words and those that end words."""
 
-    def __init__(self, pieces: Iterable[bytes]):
-        pieces = {p for p in pieces if p} | {bytes([b]) for b in range(256)}
-        self._next: dict[int, int] = {}  # node * 256 + byte: child
+    def __init__(self, inner: Iterable[bytes], final: Iterable[bytes]):
+        pieces = {(*p,) for p in inner if p} | {(*p[:-1], p[-1] + LAST) for p in final if p} | {(b,) for b in range(2 * LAST)}
+        self._next: dict[int, int] = {}  # node * 512 + symbol: child
         self._link, self._done = [0], [0]
         complete, children = [False], [[]]
         for piece in sorted(pieces):
             node = 0
             for byte in piece:
-                child = self._next.get(node << 8 | byte)
+                child = self._next.get(node << 9 | byte)
                 if child is None:
-                    child = self._next[node << 8 | byte] = len(complete)
+                    child = self._next[node << 9 | byte] = len(complete)
                     complete.append(False)
                     children.append([])
                     children[node].append((byte, child))
@@ -61,16 +71,16 @@ class PieceCounter:
                     self._done[child] = 1  # the whole node is the longest piece; go on from the root
                     continue
                 link, done = self._link[node], self._done[node]
-                while (link << 8 | byte) not in self._next:
+                while (link << 9 | byte) not in self._next:
                     done += self._done[link]
                     link = self._link[link]
-                self._link[child], self._done[child] = self._next[link << 8 | byte], done
+                self._link[child], self._done[child] = self._next[link << 9 | byte], done
 
     def count(self, word: bytes) -> int:
-        """The number of pieces that greedy longest matching splits a word into."""
+        """The number of pieces that greedy longest matching splits a word, which isn't empty, into."""
         step, link, done, node, total = self._next, self._link, self._done, 0, 0
-        for byte in word:
-            while (child := step.get(node << 8 | byte)) is None:
+        for byte in (*word[:-1], word[-1] + LAST):
+            while (child := step.get(node << 9 | byte)) is None:
                 total += done[node]
                 node = link[node]
             node = child
@@ -95,8 +105,8 @@ class _Counts(dict):
 
 
 @lru_cache(maxsize=1)
-def _worker_counts(pieces: tuple[bytes, ...]) -> _Counts:
-    return _Counts(PieceCounter(pieces))
+def _worker_counts(pieces: Pieces) -> _Counts:
+    return _Counts(PieceCounter(*pieces))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], pieces) -> Iterator[pa.RecordBatch]:
@@ -112,16 +122,21 @@ def _count_batches(batches: Iterator[pa.RecordBatch], pieces) -> Iterator[pa.Rec
                                          ["id", "n_words", "n_tokens"])
 
 
-def vocabulary_pieces(tokenizer_file: str) -> tuple[bytes, ...]:
-    """The pieces of a byte-level vocabulary file, word-end marks left off."""
+def vocabulary_pieces(tokenizer_file: str) -> Pieces:
+    """The pieces of a byte-level vocabulary file by where they match."""
     with open(tokenizer_file, encoding="utf-8") as file:
         tokens = json.load(file)["model"]["vocab"]
     letters = byte_letters()
-    plain = (token.removesuffix("</w>") for token in tokens)
-    return tuple(sorted({bytes(letters[c] for c in token) for token in plain if all(c in letters for c in token)}))
+
+    def as_bytes(pieces: Iterable[str]) -> tuple[bytes, ...]:
+        return tuple(sorted(bytes(letters[c] for c in piece) for piece in pieces if all(c in letters for c in piece)))
+
+    final = as_bytes(token.removesuffix(WORD_END) for token in tokens if token.endswith(WORD_END))
+    inner = as_bytes(token for token in tokens if not token.endswith(WORD_END))
+    return inner, final or inner
 
 
-def token_counts(docs: DataFrame, pieces: tuple[bytes, ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_counts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, number of words, number of word pieces."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     return id_and_text(docs, id_col, text_col).mapInArrow(
