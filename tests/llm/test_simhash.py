@@ -5,7 +5,7 @@ import random
 import pytest
 import xxhash
 
-from trialframe.llm import simhash
+from trialframe.llm import components, simhash
 
 
 def brute_fingerprint(text):
@@ -83,3 +83,18 @@ def test_fingerprint_of_a_text_longer_than_a_stretch_of_hashes():
     rng = random.Random(8)
     text = " ".join(rng.choice("abcdefgh") * rng.randint(1, 5) for _ in range(70_000))
     assert simhash.fingerprint(text.encode()) == brute_fingerprint(text)
+
+
+def executed(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_growing_table_passes_through_the_driver(spark, documents):
+    prints = spark.createDataFrame([(i,) for i in range(40)], "print bigint")
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a bigint, b bigint")
+    texts = documents(["a b c d", "a b c d", "e f g h"])
+    for table in (simhash.near_links(prints), components._to_smallest(links, True), components._to_smallest(links, False),
+                  simhash.near_duplicates(texts)):
+        plan = executed(table)
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.tables import stored
+from trialframe.llm.tables import shuffled_join, stored
 
 
 def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -15,7 +15,7 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     else:
         links = links.select("b", "a").toDF("a", "b")  # from the larger node to its smaller neighbours
     least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "of")
-    moved = links.join(least, links["a"] == least["of"])
+    moved = shuffled_join(links, least, links["a"] == least["of"])
     if both_ways:
         moved = moved.filter(F.col("b") > F.col("a")).select(F.col("m").alias("a"), "b")
     else:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.llm.components import connected_components
-from trialframe.llm.tables import id_and_text, id_type, row_key, stored, without_rows
+from trialframe.llm.tables import id_and_text, id_type, row_key, shuffled_join, stored, without_rows
 from trialframe.session import table_path
 
 #: Grid points with more fingerprints than this are linked through shared bit patterns.
@@ -107,14 +107,14 @@ def near_links(prints: DataFrame, max_bits: int = 2, crowded: int = CROWDED) ->
     schema = "cleared tinyint, place bigint, print bigint"
     entries = prints.mapInArrow(partial(_entries, max_bits=max_bits, bits=False), schema).select("place", "print")
     sizes = entries.groupBy("place").count().filter("count > 1")
-    met = stored(entries.join(sizes, "place"), "simhash_grid")
+    met = stored(shuffled_join(entries, sizes, "place"), "simhash_grid")
     few = met.filter(F.col("count") <= crowded)
     one, two = few.select("place", F.col("print").alias("a")), few.select("place", F.col("print").alias("b"))
-    pairs = one.join(two, "place").filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    pairs = shuffled_join(one, two, "place").filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
     many = met.filter(F.col("count") > crowded).select("print").distinct()
     between = many.mapInArrow(partial(_entries, max_bits=max_bits, bits=True), schema)
     hubs = between.groupBy("cleared", "place").agg(F.min("print").alias("a"), F.max("print").alias("last")).filter("a < last")
-    through = between.join(hubs.select("cleared", "place", "a"), ["cleared", "place"]).filter(F.col("a") < F.col("print"))
+    through = shuffled_join(between, hubs.select("cleared", "place", "a"), ["cleared", "place"]).filter(F.col("a") < F.col("print"))
     return pairs.select("a", "b").union(through.select("a", F.col("print").alias("b"))).distinct()
 
 
@@ -126,11 +126,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                      f"id {id_type(docs, id_col)}, print bigint"), "simhash_prints")
     distinct = prints.groupBy("print").agg(F.min("id").alias("first"))
     roots = connected_components(near_links(distinct.select("print"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print").select("print", "root", "first")
+    rooted = shuffled_join(distinct, roots.withColumnRenamed("node", "print"), "print").select("print", "root", "first")
     groups = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
-    linked = rooted.join(groups, "root").select("print", "smallest")
-    firsts = distinct.join(linked, "print", "left").select("print", F.coalesce("smallest", "first").alias("component_id"))
-    return prints.join(firsts, "print").select(
+    linked = shuffled_join(rooted, groups, "root").select("print", "smallest")
+    firsts = shuffled_join(distinct, linked, "print", "left").select("print", F.coalesce("smallest", "first").alias("component_id"))
+    return shuffled_join(prints, firsts, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -18,6 +18,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, by shuffling both.
+
+    Spark would otherwise send one that looks small through the driver, whose memory doesn't grow with the corpus.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator reads, as ``id`` and ``text``."""
     return docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
