@@ -98,3 +98,10 @@ def test_no_growing_table_passes_through_the_driver(spark, documents):
                   simhash.near_duplicates(texts)):
         plan = executed(table)
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_dropped_rows_are_found_without_the_driver(documents):
+    left = simhash.drop_near_duplicates(documents(["a b c d", "a b c d", "e f g h"]))
+    plan = executed(left)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]

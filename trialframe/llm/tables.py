@@ -43,4 +43,4 @@ def row_key(id_: Column, content: Column) -> Column:
 def without_rows(docs: DataFrame, dropped: DataFrame, key: Column) -> DataFrame:
     """The documents whose ``key`` isn't in the one-column table ``dropped``."""
     gone = dropped.toDF("__dropped")
-    return docs.join(gone, key == gone["__dropped"], "left_anti")
+    return shuffled_join(docs, gone, key == gone["__dropped"], "left_anti")
