@@ -155,6 +155,34 @@ def test_small_upserts_leave_a_large_part_alone(spark, scratch_dir):
     assert unused_parts(spark, target)
 
 
+def test_an_upsert_moves_only_its_own_rows(spark, scratch_dir, monkeypatch):
+    from trialframe.sinks import current_state
+
+    target, read = f"{scratch_dir}/t", []
+    upsert_latest(spark, stamped(spark, [(i, "2025-01-01", "a") for i in range(100)]), target)
+    with monkeypatch.context() as watched:
+        watched.setattr(current_state, "_live_rows", lambda *args: read.append(args))
+        upsert_latest(spark, stamped(spark, [(1, "2024-01-01", "old"), (2, "2025-01-01", "same"), (3, "2025-01-02", "new")]), target)
+    assert not read
+    got = {r.record_id: r.v for r in read_current(spark, target).collect()}
+    assert got == {i: "a" for i in range(100)} | {3: "new"}
+
+
+def test_rows_written_by_many_upserts_grow_with_their_input():
+    from trialframe.sinks.current_state import first_to_merge
+
+    # Merges of the whole table triple it each time, so they write 1.5 times its rows at most; small batches are merged once more before.
+    for batch, most in ((200_000, 2.5), (20_000, 3.5)):
+        for upserts in (10, 100, 1000):
+            parts, written = [], 0
+            for _ in range(upserts):
+                parts.append(batch)
+                first = first_to_merge(parts)
+                written += batch + (sum(parts[first:]) if first < len(parts) - 1 else 0)
+                parts[first:] = [sum(parts[first:])]
+            assert sum(parts) == batch * upserts and written <= most * sum(parts)
+
+
 def test_job_outcome_rules(spark):
     from trialframe.operators.summaries import job_outcomes
 

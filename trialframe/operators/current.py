@@ -43,18 +43,28 @@ def latest_by(
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in wanted])
 
 
-def _repeat_marks(records: DataFrame) -> DataFrame:
-    """Hashes of the record ids that occur more than once, as at most ``2**MARK_WORD_BITS`` words of 64 bits."""
-    repeated = records.groupBy(RECORD_KEY).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    return repeated.groupBy(_mark_word().alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _mark_bit())).alias("_marks"))
+def _repeat_marks(rows: DataFrame, key: str) -> DataFrame:
+    """Hashes of the keys that occur more than once, as at most ``2**MARK_WORD_BITS`` words of 64 bits."""
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return repeated.groupBy(_mark_word(key).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _mark_bit(key))).alias("_marks"))
 
 
-def _mark_word() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(RECORD_KEY), 64 - MARK_WORD_BITS)
+def _mark_word(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - MARK_WORD_BITS)
 
 
-def _mark_bit() -> Column:
-    return F.xxhash64(RECORD_KEY).bitwiseAND(F.lit(63)).cast("int")
+def _mark_bit(key: str) -> Column:
+    return F.xxhash64(key).bitwiseAND(F.lit(63)).cast("int")
+
+
+def latest_of_repeated(rows: DataFrame, keys: Sequence[str], version: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_by`, but only rows whose first key may occur again are moved; the others are passed on where they are."""
+    # The marks have a fixed greatest size. A row that only shares its hash with a repeated one is merged too.
+    marked = rows.withColumn("_word", _mark_word(keys[0])).join(F.broadcast(_repeat_marks(rows, keys[0])), "_word", "left")
+    repeated = F.getbit("_marks", _mark_bit(keys[0])) == 1
+    merged = latest_by(marked.where(repeated), keys, version, columns)
+    return marked.where(~F.coalesce(repeated, F.lit(False))).select(*columns).unionByName(merged.select(*columns))
 
 
 def current_records(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -70,11 +80,7 @@ def current_records(records: DataFrame, columns: Sequence[str] | None = None) ->
     keys = [RECORD_KEY, "study_key"] if "study_key" in records.columns else [RECORD_KEY]
     if RECORD_PAYLOAD not in cols:
         return latest_by(records, keys, RECORD_VERSION, cols).select(*cols)
-    # The marks have a fixed greatest size. A record that only shares its hash with a repeated one is merged too.
-    marked = records.withColumn("_word", _mark_word()).join(F.broadcast(_repeat_marks(records)), "_word", "left")
-    repeated = F.getbit("_marks", _mark_bit()) == 1
-    merged = latest_by(marked.where(repeated), keys, RECORD_VERSION, cols)
-    return marked.where(~F.coalesce(repeated, F.lit(False))).select(*cols).unionByName(merged.select(*cols))
+    return latest_of_repeated(records, keys, RECORD_VERSION, cols)
 
 
 #: Order of form definitions sharing an id: revision, then modification time, then key.
